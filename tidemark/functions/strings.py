@@ -54,26 +54,13 @@ def jvm_string_hash(text) -> Column:
     """The JVM ``String.hashCode`` of ``text`` as a signed 32-bit value (long).
 
     h starts at 0 and becomes 31*h + u for each UTF-16 code unit u, wrapping
-    at 32 bits. The units come from the UTF-16BE bytes, four hex digits each;
-    the fold runs in ``long`` with ``pmod`` so ANSI overflow checks never fire.
+    at 32 bits. Spark's ``reflect`` calls the static JDK method
+    ``java.util.Objects.hashCode`` on the executor, which returns exactly
+    that value; a null string stays null.
     """
     s = _col(text)
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    n_units = (F.length(hexed) / 4).cast("int")
-    units = F.transform(
-        F.sequence(F.lit(0), n_units - 1),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-    )
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("long"),
-        lambda acc, u: F.pmod(acc * 31 + u, F.lit(TWO_32)),
-    )
-    return (
-        F.when(s.isNull(), F.lit(None).cast("long"))
-        .when(n_units == 0, F.lit(0).cast("long"))
-        .otherwise(_to_signed32(folded))
-    )
+    h = F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), s).cast("long")
+    return F.when(s.isNotNull(), h)
 
 
 def scaled_string_hash(text, factor: int) -> Column:

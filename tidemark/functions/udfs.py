@@ -25,19 +25,10 @@ from pyspark.sql import types as T
 
 from tidemark.session import ship_python_code
 
-_UTF16 = "encode({s}, 'UTF-16BE')"
-
-
 def jvm_hash_sql(arg: str) -> str:
-    """SQL text of the JVM ``String.hashCode`` of ``arg`` as a signed long."""
-    enc = _UTF16.format(s=arg)
-    folded = (
-        f"aggregate(transform(sequence(0, octet_length({enc}) DIV 2 - 1), "
-        f"i -> CAST(conv(substring(hex({enc}), i * 4 + 1, 4), 16, 10) AS BIGINT)), "
-        f"CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296L))"
-    )
-    signed = f"(CASE WHEN {folded} >= 2147483648L THEN {folded} - 4294967296L ELSE {folded} END)"
-    return f"(CASE WHEN {arg} IS NULL THEN NULL WHEN length({arg}) = 0 THEN CAST(0 AS BIGINT) ELSE {signed} END)"
+    """SQL text of the JVM ``String.hashCode`` of ``arg`` as a signed long
+    (null stays null), through the JDK's static ``Objects.hashCode``."""
+    return f"(CASE WHEN {arg} IS NULL THEN NULL ELSE CAST(reflect('java.util.Objects', 'hashCode', {arg}) AS BIGINT) END)"
 
 
 def scaled_hash_sql(arg: str, factor: int) -> str:
