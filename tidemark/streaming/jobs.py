@@ -285,3 +285,130 @@ def keyed_process_running_stats(spark: SparkSession, base_dir: str) -> DataFrame
     from tidemark.streaming.stateful import run_running_stats
 
     return run_running_stats(spark, base_dir)
+
+
+# ------------------------------------------------- stateful processors
+
+def _processor_job(
+    stream: DataFrame, key: str, processor, output_schema, time_col: str, columns: Sequence[str]
+) -> DataFrame:
+    from tidemark.streaming.stateful import keyed_process
+
+    keep = [*columns, EOI_COL] if EOI_COL in stream.columns else list(columns)
+    return keyed_process(stream.select(*keep), key, processor, output_schema, time_col=time_col)
+
+
+def _append_processor_output(
+    spark: SparkSession, base_dir: str, table: DataFrame, schema: T.StructType, order_col: str,
+    purpose: str, build: Callable[[DataFrame], DataFrame], output_schema: T.StructType,
+    eoi_gap_ms: int = 86_400_000,
+) -> DataFrame:
+    tuned(spark)
+    work = scratch_dir(spark, purpose)
+    out = f"{work}/out"
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        return (
+            build(stream).writeStream.format("parquet").outputMode("append")
+            .option("path", out).option("checkpointLocation", f"{work}/checkpoint")
+        )
+
+    replay_in_stages(table, schema, work, order_col, job, eoi_times=(order_col,), eoi_gap_ms=eoi_gap_ms)
+    return spark.read.schema(output_schema).parquet(out)
+
+
+def rising_alerts_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 1000) -> DataFrame:
+    """Whole job: readings streamed in arrival order (restarted midway), rising
+    alerts from ``RisingAlert`` appended to an alert folder."""
+    from tidemark.streaming.processors import RisingAlert
+
+    def build(stream: DataFrame) -> DataFrame:
+        s = stream.where(F.col("temperature").isNotNull() | F.col(EOI_COL))
+        return _processor_job(
+            s, "sensor_id", RisingAlert("temperature", "arrival_ms", "reading_id", delay_ms),
+            RisingAlert.OUTPUT, "arrival_ms", ["sensor_id", "temperature", "arrival_ms", "reading_id"],
+        )
+
+    return _append_processor_output(
+        spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "arrival_ms",
+        "rising-alerts", build, RisingAlert.OUTPUT,
+    )
+
+
+def periodic_counts_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 10000) -> DataFrame:
+    """Per-sensor timer chain reporting all-time counts, kept in restartable state."""
+    from tidemark.streaming.processors import PeriodicCount
+
+    def build(stream: DataFrame) -> DataFrame:
+        return _processor_job(
+            stream, "sensor_id", PeriodicCount("arrival_ms", "reading_id", delay_ms),
+            PeriodicCount.OUTPUT, "arrival_ms", ["sensor_id", "arrival_ms", "reading_id"],
+        )
+
+    return _append_processor_output(
+        spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "arrival_ms",
+        "periodic-counts", build, PeriodicCount.OUTPUT,
+    )
+
+
+def failed_login_triples_streamed(spark: SparkSession, base_dir: str, limit_ms: int = 5000) -> DataFrame:
+    """Whole job: login events streamed (restarted midway, partial matches kept
+    in state), three consecutive failures within 5 s appended as alerts."""
+    from tidemark.sources.tables import LOGIN_EVENTS, login_events
+    from tidemark.streaming.processors import FailedLoginRuns
+
+    def build(stream: DataFrame) -> DataFrame:
+        return _processor_job(
+            stream, "user_id", FailedLoginRuns(limit_ms), FailedLoginRuns.OUTPUT, "event_ms",
+            ["user_id", "event_ms", "event_id", "is_fail", "ip_addr"],
+        )
+
+    return _append_processor_output(
+        spark, base_dir, login_events(spark, base_dir), LOGIN_EVENTS, "event_ms",
+        "failed-logins", build, FailedLoginRuns.OUTPUT,
+    )
+
+
+def route_writer(route_col: str, folders: dict[str, str]):
+    """``foreachBatch`` function writing each route's rows to its own folder,
+    once per batch id (a replayed batch rewrites its own sub-folder)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for route, folder in folders.items():
+                batch.where(F.col(route_col) == route).drop(route_col).write.mode("overwrite").parquet(
+                    f"{folder}/batch={int(batch_id)}"
+                )
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def order_outcomes_streamed(spark: SparkSession, base_dir: str, limit_ms: int = 10000) -> DataFrame:
+    """Whole job: order events streamed; paid orders go to the main folder and
+    timed-out creates to a separate timeout folder, each timeout emitted once
+    event time passes create + 10 s."""
+    from tidemark.sources.tables import ORDER_EVENTS, order_events
+    from tidemark.streaming.processors import PaymentTimeout
+
+    tuned(spark)
+    work = scratch_dir(spark, "order-outcomes")
+    folders = {"paid": f"{work}/paid", "timeout": f"{work}/timeout"}
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        outcomes = _processor_job(
+            stream, "order_id", PaymentTimeout(limit_ms), PaymentTimeout.OUTPUT, "order_ms",
+            ["order_id", "order_ms", "event_id", "order_type"],
+        )
+        return outcomes.writeStream.foreachBatch(route_writer("status", folders)).option(
+            "checkpointLocation", f"{work}/checkpoint"
+        )
+
+    replay_in_stages(order_events(spark, base_dir), ORDER_EVENTS, work, "order_ms", job,
+                     eoi_times=("order_ms",), eoi_gap_ms=86_400_000)
+    cols = "order_id string, create_event_id long, create_ms long, event_ms long"
+    paid = spark.read.schema(cols).parquet(f"{folders['paid']}/batch=*").withColumn("status", F.lit("paid"))
+    timeout = spark.read.schema(cols).parquet(f"{folders['timeout']}/batch=*").withColumn("status", F.lit("timeout"))
+    return paid.unionByName(timeout).select("order_id", "create_event_id", "status", "create_ms", "event_ms")
