@@ -26,6 +26,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.sources.tables import SCHEMAS, table_path
 
 EOI_COL = "_end_of_input"
+# Latest event time a watermark column can hold (milliseconds, year ~287,000),
+# used to time end-of-input markers and to clamp absurd event times.
+END_OF_TIME_MS = 9_000_000_000_000_000
+
+
+def watermark_time(ms_col: str) -> Column:
+    """Timestamp of an epoch-millisecond column for ``withWatermark``, clamped
+    to the representable range."""
+    return F.timestamp_millis(F.least(F.col(ms_col), F.lit(END_OF_TIME_MS)))
 
 
 def table_stream(
@@ -77,12 +86,7 @@ def land_slices(
     every data row carries ``_end_of_input = false`` and the marker ``true``.
     """
     last = slices - 1 if last is None else last
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // slices + 1)
-    tagged = df.withColumn(EOI_COL, F.lit(False)).withColumn(
-        "_slice", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
-    )
+    tagged = df.withColumn(EOI_COL, F.lit(False)).withColumn("_slice", slice_index(df, order_col, slices))
     for i in range(first, last + 1):
         (
             tagged.where(F.col("_slice") == i)
@@ -100,6 +104,15 @@ def land_slices(
         marker.withColumn(EOI_COL, F.lit(True)).coalesce(1).write.mode("append").parquet(landing_dir)
 
 
+def slice_index(df: DataFrame, order_col: str, slices: int) -> Column:
+    """Slice number of each row when ``order_col`` is cut into ``slices``
+    equal-width ranges between its minimum and maximum (a scalar aggregate)."""
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, (hi - lo) // slices + 1)
+    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
+
+
 def without_marker(df: DataFrame) -> DataFrame:
     """Drop the end-of-input marker rows and column.
 

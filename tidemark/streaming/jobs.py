@@ -25,11 +25,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.session import scratch_dir, tuned
 from tidemark.sources.lines import parse_reading_csv, parse_topic_reading
 from tidemark.sources.streams import (
+    END_OF_TIME_MS,
     EOI_COL,
     UpsertTable,
     land_slices,
     landed_stream,
     table_stream,
+    watermark_time,
     without_marker,
 )
 from tidemark.sources.tables import (
@@ -188,7 +190,7 @@ def window_means(stream: DataFrame, key: str, time_col: str, value_col: str, siz
     watermark: its own window lies past every data window and never closes,
     so append mode never emits it.
     """
-    t = stream.withColumn("_t", F.timestamp_millis(time_col)).withWatermark("_t", "0 seconds")
+    t = stream.withColumn("_t", watermark_time(time_col)).withWatermark("_t", "0 seconds")
     agg = t.groupBy(key, F.window("_t", size).alias("w")).agg(F.avg(value_col).alias("avg_value"))
     return agg.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_value")
 
@@ -412,3 +414,162 @@ def order_outcomes_streamed(spark: SparkSession, base_dir: str, limit_ms: int =
     paid = spark.read.schema(cols).parquet(f"{folders['paid']}/batch=*").withColumn("status", F.lit("paid"))
     timeout = spark.read.schema(cols).parquet(f"{folders['timeout']}/batch=*").withColumn("status", F.lit("timeout"))
     return paid.unionByName(timeout).select("order_id", "create_event_id", "status", "create_ms", "event_ms")
+
+
+# ------------------------------------------------ per-row and window state
+
+def running_max_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings streamed in arrival order; one output row per input row with the
+    sensor's highest temperature so far, the maximum kept in state."""
+    from tidemark.streaming.processors import RunningMaxPerRow
+
+    ddl = "reading_id long, sensor_id string, ts_ms long, max_temperature double"
+
+    def build(stream: DataFrame) -> DataFrame:
+        proc = RunningMaxPerRow("temperature", "arrival_ms", "reading_id",
+                                ["reading_id", "sensor_id", "ts_ms"], ddl)
+        return _processor_job(stream, "sensor_id", proc, T.StructType.fromDDL(ddl), None,
+                              ["reading_id", "sensor_id", "ts_ms", "temperature", "arrival_ms"])
+
+    return _append_processor_output(
+        spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "arrival_ms",
+        "running-max", build, T.StructType.fromDDL(ddl), eoi_gap_ms=0,
+    )
+
+
+def _window_counter(stream: DataFrame, key: str, time_col: str, id_col: str, delay_ms: int,
+                    size_ms: int, lateness_ms: int = 0, emit_late: bool = True) -> DataFrame:
+    from tidemark.streaming.processors import WindowLateCounter
+    from tidemark.streaming.stateful import keyed_process
+
+    keep = [key, time_col, id_col] + ([EOI_COL] if EOI_COL in stream.columns else [])
+    return keyed_process(
+        stream.select(*keep), key, WindowLateCounter(time_col, id_col, size_ms, lateness_ms, emit_late),
+        T.StructType.fromDDL(WindowLateCounter.OUTPUT_DDL), time_col=time_col,
+        delay=f"{int(delay_ms)} milliseconds", pass_late_rows=True,
+    )
+
+
+def window_counts_and_late_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole stream over the readings: counts per sensor per 10 s event-time
+    window under a 5 s watermark to a counts folder, late readings to a
+    separate late folder; restarted midway. The watermark advances per
+    micro-batch."""
+    tuned(spark)
+    work = scratch_dir(spark, "window-late")
+    folders = {"count": f"{work}/counts", "late": f"{work}/late"}
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        out = _window_counter(stream, "sensor_id", "ts_ms", "reading_id", 5000, 10000)
+        return out.writeStream.foreachBatch(route_writer("kind", folders)).option(
+            "checkpointLocation", f"{work}/checkpoint")
+
+    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job,
+                     eoi_times=("ts_ms",), eoi_gap_ms=86_400_000)
+    cols = "key string, window_start_ms long, cnt long, row_id long"
+    counts = spark.read.schema(cols).parquet(f"{folders['count']}/batch=*").withColumn("kind", F.lit("count"))
+    late = spark.read.schema(cols).parquet(f"{folders['late']}/batch=*").withColumn("kind", F.lit("late"))
+    return counts.unionByName(late).select(
+        "kind", F.col("key").alias("sensor_id"), "window_start_ms", "cnt", F.col("row_id").alias("reading_id"))
+
+
+def _keyed_line_events(stream: DataFrame) -> DataFrame:
+    """Parsed port-8888 events of a keyed-lines stream; an end-of-input marker
+    is kept, timed at the end of time, so it closes every window."""
+    from tidemark.sources.lines import parse_keyed_line
+
+    key, ts_ms, ok = parse_keyed_line(F.col("line"))
+    marker = F.col(EOI_COL) if EOI_COL in stream.columns else F.lit(False)
+    d = stream.withColumn("key", key).withColumn("ts_ms", F.when(marker, F.lit(END_OF_TIME_MS)).otherwise(ts_ms))
+    return d.where(((F.col("port") == 8888) & ok) | marker)
+
+
+def closed_window_counts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole job: socket lines streamed, parsed, 10 s event-time window counts
+    under a 5 s watermark appended once per window as it closes; late lines
+    dropped; restarted midway."""
+    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+
+    def build(stream: DataFrame) -> DataFrame:
+        out = _window_counter(_keyed_line_events(stream), "key", "ts_ms", "line_id", 5000, 10000, emit_late=False)
+        return out.select("key", "window_start_ms", (F.col("window_start_ms") + 10000).alias("window_end_ms"), "cnt")
+
+    schema = T.StructType.fromDDL("key string, window_start_ms long, window_end_ms long, cnt long")
+    return _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), KEYED_LINES, "arrival_ms",
+                                    "closed-windows", build, schema, eoi_gap_ms=86_400_000)
+
+
+def lateness_emissions_upserted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole job: 5 s window counts under a 5 s watermark with 5 s allowed
+    lateness; every on-time result and late correction is merged into a table
+    keyed by (key, window_start_ms); restarted midway."""
+    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+
+    tuned(spark)
+    work = scratch_dir(spark, "lateness-upsert")
+    table = UpsertTable(f"{work}/table", ["key", "window_start_ms"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.where(F.col("kind") != "late").groupBy("key", "window_start_ms").agg(F.max("cnt").alias("cnt"))
+        table.merge_batch(latest, batch_id)
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        out = _window_counter(_keyed_line_events(stream), "key", "ts_ms", "line_id", 5000, 5000, lateness_ms=5000)
+        return out.writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
+
+    replay_in_stages(keyed_lines(spark, base_dir), KEYED_LINES, work, "arrival_ms", job,
+                     eoi_times=("arrival_ms",), eoi_gap_ms=86_400_000)
+    return table.current(spark).select("key", "window_start_ms", F.col("cnt").cast("long"))
+
+
+def word_counts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole job: text lines streamed, split at single whitespace characters,
+    counted per 1 ms processing-time window; each closed window's counts are
+    appended to a folder. The end-of-input marker becomes one null word in a
+    window past all others, which never closes and so is never written."""
+    from tidemark.functions.strings import ASCII_WHITESPACE, jvm_split
+    from tidemark.sources.tables import TEXT_LINES, text_lines
+
+    def build(stream: DataFrame) -> DataFrame:
+        t = stream.withColumn("_t", watermark_time("arrival_ms")).withWatermark("_t", "0 seconds")
+        tokens = jvm_split("line", ASCII_WHITESPACE)
+        if EOI_COL in stream.columns:
+            tokens = F.when(F.col(EOI_COL), F.array(F.lit(None).cast("string"))).otherwise(tokens)
+        words = t.select("_t", F.explode(tokens).alias("word"))
+        counts = words.groupBy("word", F.window("_t", "1 millisecond").alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+        return counts.select("word", F.unix_millis(F.col("w.start")).alias("window_start_ms"), "cnt")
+
+    schema = T.StructType.fromDDL("word string, window_start_ms long, cnt long")
+    return _append_processor_output(spark, base_dir, text_lines(spark, base_dir), TEXT_LINES, "arrival_ms",
+                                    "word-counts", build, schema, eoi_gap_ms=10_000)
+
+
+def mean_per_sensor_upserted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature per sensor kept current from the readings stream: the
+    mergeable mean (sum and count in state) is re-emitted for every sensor
+    that changed in a micro-batch and merged into a keyed table."""
+    tuned(spark)
+    work = scratch_dir(spark, "mean-per-sensor")
+    table = UpsertTable(f"{work}/table", ["id"])
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        means = without_marker(stream).groupBy(F.col("sensor_id").alias("id")).agg(
+            F.avg("temperature").alias("avg_temp"))
+        return means.writeStream.outputMode("update").foreachBatch(table.merge_batch).option(
+            "checkpointLocation", f"{work}/checkpoint")
+
+    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job)
+    return table.current(spark).select("id", "avg_temp")
+
+
+# ---------------------------------------------------------- batch writers
+
+def write_routes(df: DataFrame, route_col: str, base_path: str) -> None:
+    """Append each route's rows to its own folder ``<base_path>/<route_col>=<route>``
+    in one pass over the input."""
+    df.write.mode("append").partitionBy(route_col).parquet(base_path)
+
+
+def write_layout(df: DataFrame, base_path: str) -> None:
+    """Write a laid-out frame with one folder per ``partition_id``."""
+    df.write.mode("append").partitionBy("partition_id").parquet(base_path)

@@ -306,3 +306,113 @@ class PaymentTimeout(OrderedRelease):
         if state is not None and state[0] + self.limit <= watermark:
             return [(key[0], state[1], "timeout", state[0], state[0] + self.limit)], None
         return [], state
+
+
+class WindowLateCounter(StatefulProcessor):
+    """Tumbling-window counts per key under a watermark, with allowed lateness
+    and late rows as a side output.
+
+    With ``e`` the window end and ``wm`` the batch watermark: a row with
+    ``wm < e - 1`` counts on time; an event-time timer at ``e - 1`` emits the
+    window's ``count`` row once. With ``lateness_ms`` > 0 a row with
+    ``e - 1 <= wm < e - 1 + lateness`` is accepted late and emits an
+    ``update`` row with the new count. Later rows are emitted as ``late`` rows
+    (or dropped with ``emit_late=False``). A second timer clears the window
+    once it can take no more rows. Run it with the watermark on a helper
+    column dropped before the processor, so late rows reach it.
+    """
+
+    OUTPUT_DDL = "kind string, key string, window_start_ms long, cnt long, row_id long"
+    COLUMNS = ["kind", "key", "window_start_ms", "cnt", "row_id"]
+
+    def __init__(self, time_col: str, id_col: str, size_ms: int, lateness_ms: int = 0, emit_late: bool = True):
+        self.time_col, self.id_col, self.size = time_col, id_col, size_ms
+        self.lateness, self.emit_late = lateness_ms, emit_late
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getMapState(
+            "windows", T.StructType([T.StructField("start", T.LongType())]),
+            T.StructType([T.StructField("cnt", T.LongType()), T.StructField("fired", T.BooleanType())]),
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, [self.time_col, self.id_col])
+        if pdf.empty:
+            return
+        wm = timerValues.getCurrentWatermarkInMs()
+        out = []
+        for t, rid in zip(pdf[self.time_col].tolist(), pdf[self.id_col].tolist()):
+            start = t - t % self.size
+            fire_at = start + self.size - 1
+            if wm >= fire_at + self.lateness:
+                if self.emit_late:
+                    out.append(("late", key[0], start, None, rid))
+                continue
+            value = self.windows.getValue((start,))
+            cnt, fired = (value[0], value[1]) if value is not None else (0, False)
+            if value is None:
+                self.handle.registerTimer(fire_at)
+                if self.lateness:
+                    self.handle.registerTimer(fire_at + self.lateness)
+            cnt += 1
+            if wm >= fire_at:
+                fired = True
+                out.append(("update", key[0], start, cnt, None))
+            self.windows.updateValue((start,), (cnt, fired))
+        if out:
+            yield pd.DataFrame(out, columns=self.COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        t = expiredTimerInfo.getExpiryTimeInMs()
+        out = []
+        start = t + 1 - self.size
+        value = self.windows.getValue((start,))
+        if value is not None and not value[1]:
+            out.append(("count", key[0], start, value[0], None))
+            if self.lateness:
+                self.windows.updateValue((start,), (value[0], True))
+            else:
+                self.windows.removeKey((start,))
+        if self.lateness:
+            done = t + 1 - self.size - self.lateness
+            if self.windows.containsKey((done,)):
+                self.windows.removeKey((done,))
+        if out:
+            yield pd.DataFrame(out, columns=self.COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+class RunningMaxPerRow(StatefulProcessor):
+    """One output row per input row with the key's largest non-null value so
+    far in ``(time, id)`` order; the maximum lives in value state."""
+
+    def __init__(self, value_col: str, time_col: str, id_col: str, carry: list[str], output_ddl: str):
+        self.value_col, self.time_col, self.id_col, self.carry = value_col, time_col, id_col, carry
+        self.names = T.StructType.fromDDL(output_ddl).fieldNames()
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("max", T.StructType([T.StructField("mx", T.DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, [self.time_col, self.id_col])
+        if pdf.empty:
+            return
+        mx = self.state.get()[0] if self.state.exists() else None
+        running = pdf[self.value_col].astype("float64").cummax().ffill()
+        if mx is not None:
+            running = running.fillna(mx).clip(lower=mx)
+        last = running.dropna()
+        if len(last):
+            self.state.update((float(last.iloc[-1]),))
+        out = pdf[self.carry].copy()
+        out[self.names[-1]] = running.astype("float64").to_numpy()
+        yield out[self.names]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        return iter(())
+
+    def close(self) -> None:
+        pass

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.session import scratch_dir, ship_python_code, tuned
-from tidemark.sources.streams import EOI_COL, without_marker
+from tidemark.sources.streams import EOI_COL, watermark_time, without_marker
 from tidemark.sources.tables import SENSOR_READINGS, sensor_readings
 
 STATS_SCHEMA = T.StructType([
@@ -45,20 +45,27 @@ def keyed_process(
     time_col: str | None = None,
     delay: str = "0 seconds",
     output_mode: str = "Append",
+    pass_late_rows: bool = False,
 ) -> DataFrame:
     """Run ``processor`` per ``key`` over ``stream``.
 
     With ``time_col`` (epoch milliseconds) the stream gets an event-time
     watermark with ``delay`` and the processor may use event-time timers; an
     end-of-input marker column, if present, is passed through so the marker
-    advances the watermark, and the processor must skip marker rows.
+    advances the watermark, and the processor must skip marker rows. With
+    ``pass_late_rows`` the watermark is declared on a helper column that is
+    dropped before the processor: rows behind the watermark then reach the
+    processor (for side outputs) instead of being filtered out, and timers
+    still follow the query's watermark.
     """
     tuned(stream.sparkSession)
     ship_python_code()
     d = stream
     time_mode = "None"
     if time_col is not None:
-        d = d.withColumn("_event_time", F.timestamp_millis(time_col)).withWatermark("_event_time", delay)
+        d = d.withColumn("_event_time", watermark_time(time_col)).withWatermark("_event_time", delay)
+        if pass_late_rows:
+            d = d.drop("_event_time")
         time_mode = "EventTime"
     else:
         d = without_marker(d)
