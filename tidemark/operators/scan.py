@@ -64,7 +64,7 @@ def keyed_prefix(
     order_cols = [_c(o) for o in order]
     keys = list(keys)
     seg = "_seg"
-    vals = {name: f"_v_{name}" for name in measures}
+    vals = {name: f"__v_{name}" for name in measures}
     d = df.withColumn(seg, segment)
     for name, (_, value) in measures.items():
         d = d.withColumn(vals[name], value)
@@ -81,30 +81,30 @@ def keyed_prefix(
         v = F.col(vals[name])
         agg = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count,
                "first": F.first}[kind]
-        local_exprs.append(agg(v).over(w_local).alias(f"_l_{name}"))
+        local_exprs.append(agg(v).over(w_local).alias(f"__l_{name}"))
     local = d.select("*", *local_exprs)
 
     order_struct = F.struct(*order_cols)
-    summary_exprs = [F.count(F.lit(1)).alias("_s_n")]
+    summary_exprs = [F.count(F.lit(1)).alias("__rows_seg")]
     for name, (kind, _) in measures.items():
         v = F.col(vals[name])
         if kind == "first":
-            summary_exprs.append(F.min_by(v, order_struct).alias(f"_s_{name}"))
+            summary_exprs.append(F.min_by(v, order_struct).alias(f"__s_{name}"))
         elif kind == "count":
-            summary_exprs.append(F.count(v).alias(f"_s_{name}"))
+            summary_exprs.append(F.count(v).alias(f"__s_{name}"))
         else:
             summary_exprs.append(
-                {"max": F.max, "min": F.min, "sum": F.sum}[kind](v).alias(f"_s_{name}")
+                {"max": F.max, "min": F.min, "sum": F.sum}[kind](v).alias(f"__s_{name}")
             )
     summary = d.groupBy(*keys, seg).agg(*summary_exprs)
 
     w_seg = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
-    prefix_exprs = [F.sum("_s_n").over(w_seg).alias("_p_n")]
+    prefix_exprs = [F.sum("__rows_seg").over(w_seg).alias("__rows_before")]
     for name, (kind, _) in measures.items():
-        s = F.col(f"_s_{name}")
+        s = F.col(f"__s_{name}")
         agg = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum,
                "first": F.first}[kind]
-        prefix_exprs.append(agg(s).over(w_seg).alias(f"_p_{name}"))
+        prefix_exprs.append(agg(s).over(w_seg).alias(f"__p_{name}"))
     renamed = [F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)]
     prefix = summary.select(*renamed, F.col(seg).alias("_pseg"), *prefix_exprs)
 
@@ -115,7 +115,7 @@ def keyed_prefix(
 
     out_cols = []
     for name, (kind, _) in measures.items():
-        p, lcl = F.col(f"_p_{name}"), F.col(f"_l_{name}")
+        p, lcl = F.col(f"__p_{name}"), F.col(f"__l_{name}")
         if kind == "max":
             combined = F.greatest(p, lcl)
         elif kind == "min":
@@ -125,7 +125,7 @@ def keyed_prefix(
         elif kind == "sum":
             combined = F.when(p.isNull(), lcl).when(lcl.isNull(), p).otherwise(p + lcl)
         else:
-            combined = F.when(F.coalesce(F.col("_p_n"), F.lit(0)) > 0, p).otherwise(lcl)
+            combined = F.when(F.coalesce(F.col("__rows_before"), F.lit(0)) > 0, p).otherwise(lcl)
         out_cols.append(combined.alias(name))
     keep = [c for c in df.columns]
     return joined.select(*[F.col(c) for c in keep], *out_cols)
