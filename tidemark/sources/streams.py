@@ -74,25 +74,37 @@ def land_slices(
     last: int | None = None,
     eoi_times: Sequence[str] = (),
     eoi_gap_ms: int = 0,
+    ordered: bool = True,
 ) -> None:
     """Write slices ``first..last`` of ``df`` (cut into ``slices`` ranges of
     ``order_col``) as separate files under ``landing_dir``.
 
     Slice ``i`` holds the rows whose ``order_col`` falls in the ``i``-th of
     ``slices`` equal-width ranges between the column's minimum and maximum.
-    Each slice is written by its own job, so file times follow slice order.
-    With ``eoi_times`` (run it after the last slice), a one-row marker whose
-    listed time columns lie ``eoi_gap_ms`` past the data's maxima is landed;
-    every data row carries ``_end_of_input = false`` and the marker ``true``.
+    A file stream takes files in modification-time order, so with ``ordered``
+    each slice is written by its own job; otherwise one job writes one file
+    per slice. With ``eoi_times`` (use it after the last slice), a one-row
+    marker whose listed time columns lie ``eoi_gap_ms`` past the data's maxima
+    is landed; every data row carries ``_end_of_input = false`` and the
+    marker ``true``.
     """
     last = slices - 1 if last is None else last
     tagged = df.withColumn(EOI_COL, F.lit(False)).withColumn("_slice", slice_index(df, order_col, slices))
-    for i in range(first, last + 1):
+    if ordered:
+        for i in range(first, last + 1):
+            (
+                tagged.where(F.col("_slice") == i)
+                .drop("_slice")
+                .coalesce(1)
+                .write.mode("append")
+                .parquet(landing_dir)
+            )
+    else:
+        part = tagged.where(F.col("_slice").between(first, last))
         (
-            tagged.where(F.col("_slice") == i)
-            .drop("_slice")
-            .coalesce(1)
+            part.repartition(F.col("_slice"))
             .write.mode("append")
+            .partitionBy("_slice")
             .parquet(landing_dir)
         )
     if eoi_times:

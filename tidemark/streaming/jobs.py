@@ -71,11 +71,14 @@ def replay_in_stages(
     stages: Sequence[int] = (2, 4),
     eoi_times: Sequence[str] = (),
     eoi_gap_ms: int = 0,
+    ordered: bool = True,
 ) -> None:
     """Land ``table`` slice by slice and run the job after each landing stage.
 
     ``stages`` lists how many slices have landed when each run starts; every
-    run after the first resumes from the job's checkpoint.
+    run after the first resumes from the job's checkpoint. Jobs whose result
+    does not depend on the order of files pass ``ordered=False``, which lands
+    a stage's slices in one write.
     """
     spark = table.sparkSession
     landing = f"{work_dir}/landing"
@@ -84,7 +87,7 @@ def replay_in_stages(
         last_stage = i == len(stages) - 1
         land_slices(
             table, landing, order_col, slices, landed, upto - 1,
-            eoi_times=eoi_times if last_stage else (), eoi_gap_ms=eoi_gap_ms,
+            eoi_times=eoi_times if last_stage else (), eoi_gap_ms=eoi_gap_ms, ordered=ordered,
         )
         landed = upto
         stream = landed_stream(spark, landing, _landed_schema(schema))
@@ -124,7 +127,7 @@ def count_per_sensor_resumed(spark: SparkSession, base_dir: str) -> DataFrame:
     replay_in_stages(
         sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms",
         lambda s: upsert_counts(s, "sensor_id", table, f"{work}/checkpoint"),
-        slices=4, stages=(1, 3, 4),
+        slices=4, stages=(1, 3, 4), ordered=False,
     )
     return table.current(spark).select("sensor_id", F.col("cnt").cast("long"))
 
@@ -147,7 +150,7 @@ def readings_appended(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{work}/out"
     replay_in_stages(
         sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms",
-        lambda s: append_to_folder(s, out, f"{work}/checkpoint"),
+        lambda s: append_to_folder(s, out, f"{work}/checkpoint"), ordered=False,
     )
     return spark.read.schema(SENSOR_READINGS).parquet(out)
 
@@ -163,7 +166,7 @@ def readings_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
         return append_to_folder(with_time, out, f"{work}/checkpoint")
 
     replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job,
-                     slices=4, stages=(4,))
+                     slices=4, stages=(4,), ordered=False)
     schema = T.StructType(list(SENSOR_READINGS.fields) + [T.StructField("event_time", T.TimestampType())])
     return spark.read.schema(schema).parquet(out)
 
@@ -254,6 +257,7 @@ def validated_readings_ingested(spark: SparkSession, base_dir: str) -> DataFrame
         reading_lines(spark, base_dir), READING_LINES, work, "line_id",
         lambda s: without_marker(s).writeStream.foreachBatch(split_valid_and_quarantine(valid, quarantine))
         .option("checkpointLocation", f"{work}/checkpoint"),
+        ordered=False,
     )
     return spark.read.schema(
         "line_id long, file_name string, sensor_id string, ts_ms long, temperature double"
@@ -275,7 +279,7 @@ def topic_readings_resumable(spark: SparkSession, base_dir: str) -> DataFrame:
         ).select("partition", "offset", "sensor_id", "ts_ms", "temperature", "broker_ms", "ok")
         return append_to_folder(parsed, out, f"{work}/checkpoint")
 
-    replay_in_stages(topic_records(spark, base_dir), TOPIC_RECORDS, work, "broker_ms", job)
+    replay_in_stages(topic_records(spark, base_dir), TOPIC_RECORDS, work, "broker_ms", job, ordered=False)
     return spark.read.schema(
         "partition int, offset long, sensor_id string, ts_ms long, temperature double, broker_ms long, ok boolean"
     ).parquet(out)
@@ -558,7 +562,7 @@ def mean_per_sensor_upserted(spark: SparkSession, base_dir: str) -> DataFrame:
         return means.writeStream.outputMode("update").foreachBatch(table.merge_batch).option(
             "checkpointLocation", f"{work}/checkpoint")
 
-    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job)
+    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job, ordered=False)
     return table.current(spark).select("id", "avg_temp")
 
 
