@@ -127,8 +127,7 @@ def keyed_prefix(
         else:
             combined = F.when(F.coalesce(F.col("__rows_before"), F.lit(0)) > 0, p).otherwise(lcl)
         out_cols.append(combined.alias(name))
-    keep = [c for c in df.columns]
-    return joined.select(*[F.col(c) for c in keep], *out_cols)
+    return joined.select(*[F.col(c) for c in df.columns], *out_cols)
 
 
 def arrival_prefix(
@@ -137,6 +136,7 @@ def arrival_prefix(
     measures: Mapping[str, tuple[str, Column]],
     inclusive: bool = False,
     bucket_ms: int = 60_000,
+    with_own: bool = False,
 ) -> DataFrame:
     """Global running aggregates over distinct arrival values.
 
@@ -146,7 +146,9 @@ def arrival_prefix(
     a partial aggregate, so a burst of rows at one instant costs nothing
     extra. Buckets of ``bucket_ms`` bound the rows per local window to
     ``bucket_ms`` (arrival values are whole milliseconds), and the bucket
-    summary that runs in one task holds ``span / bucket_ms`` rows.
+    summary that runs in one task holds ``span / bucket_ms`` rows. With
+    ``with_own`` each measure's value over the rows of the arrival itself is
+    returned too, as ``<name>_own``.
     """
     reduce_exprs = []
     second = {}
@@ -169,7 +171,8 @@ def arrival_prefix(
         measures={n: (k, F.col(f"_r_{n}")) for n, (k, _) in second.items()},
         inclusive=inclusive,
     )
-    return scanned.select(arrival_col, *measures.keys())
+    own = [F.col(f"_r_{n}").alias(f"{n}_own") for n in measures] if with_own else []
+    return scanned.select(arrival_col, *measures.keys(), *own)
 
 
 def watermark_by_arrival(
