@@ -39,7 +39,7 @@ def test_mean_per_sensor_stream(spark, data_root):
 def test_window_counts_and_late_stream(spark, data_root):
     b = _base(data_root)
     d = sensor_readings(spark, b)
-    d = d.withColumn("_batch", slice_index(d, "arrival_ms", 4))
+    d = d.withColumn("_batch", slice_index(d, "arrival_ms", 2))
     expected = lateness.window_counts_with_late_rows(
         d.select("reading_id", "sensor_id", "ts_ms", "_batch"), "sensor_id", "ts_ms", "_batch", "reading_id", 5000, 10000
     ).select("kind", "sensor_id", "window_start_ms", "cnt", "reading_id")
@@ -49,7 +49,7 @@ def test_window_counts_and_late_stream(spark, data_root):
 
 def _keyed_events_by_batch(spark, b):
     raw = keyed_lines(spark, b)
-    raw = raw.withColumn("_batch", slice_index(raw, "arrival_ms", 4))
+    raw = raw.withColumn("_batch", slice_index(raw, "arrival_ms", 2))
     return _parse(raw)
 
 

@@ -67,8 +67,8 @@ def replay_in_stages(
     work_dir: str,
     order_col: str,
     run_job: Callable[[DataFrame], DataStreamWriter],
-    slices: int = 4,
-    stages: Sequence[int] = (2, 4),
+    slices: int = 2,
+    stages: Sequence[int] = (1, 2),
     eoi_times: Sequence[str] = (),
     eoi_gap_ms: int = 0,
     ordered: bool = True,
