@@ -46,9 +46,25 @@ from tidemark.sources.tables import (
 DEFAULT_TIMEOUT_S = 900
 
 
-def run_to_end(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Run a stream over everything available now, then stop; raise on failure."""
-    query = writer.trigger(availableNow=True).start()
+def run_to_end(
+    writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S, state_partitions: int | None = None
+) -> None:
+    """Run a stream over everything available now, then stop; raise on failure.
+
+    A stateful query keeps the number of state partitions it starts with for
+    the life of its checkpoint, and adaptive execution does not coalesce them.
+    It starts with ``state_partitions`` (default: the cluster's total cores)
+    instead of the session's batch shuffle setting; a restarted query reads
+    the number from its checkpoint.
+    """
+    spark = SparkSession.getActiveSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
