@@ -62,15 +62,6 @@ def route_with_side_output(
     return df.select(F.explode(routes).alias(route_col), *cols)
 
 
-def split_routes(df: DataFrame, route_col: str = "route") -> dict[str, DataFrame]:
-    """Lazy per-route views of a routed frame (one filter each, no extra scan cost
-    beyond the shared plan)."""
-    return {
-        r: df.where(F.col(route_col) == r).drop(route_col)
-        for r in ("main", "alert")
-    }
-
-
 def co_map(
     left: DataFrame, right: DataFrame, left_cols: Sequence[Column], right_cols: Sequence[Column]
 ) -> DataFrame:
