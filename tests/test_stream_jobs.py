@@ -73,3 +73,17 @@ def test_lateness_upsert_stream(spark, data_root):
     expected = lateness.accepted_window_counts(ev, "key", "ts_ms", "_batch", 5000, 5000, 5000).select(
         "key", "window_start_ms", "cnt")
     assert_same_rows(jobs.lateness_emissions_upserted(spark, b).toPandas(), expected.toPandas())
+
+
+def test_stream_window_join(spark, data_root):
+    from tidemark.plans import events
+
+    b = _base(data_root)
+    assert_same_rows(jobs.same_window_pairs_streamed(spark, b).toPandas(), events.same_window_pairs(spark, b).toPandas())
+
+
+def test_stream_interval_join(spark, data_root):
+    from tidemark.plans import events
+
+    b = _base(data_root)
+    assert_same_rows(jobs.interval_pairs_streamed(spark, b).toPandas(), events.interval_pairs(spark, b).toPandas())

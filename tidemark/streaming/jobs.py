@@ -593,3 +593,78 @@ def write_routes(df: DataFrame, route_col: str, base_path: str) -> None:
 def write_layout(df: DataFrame, base_path: str) -> None:
     """Write a laid-out frame with one folder per ``partition_id``."""
     df.write.mode("append").partitionBy("partition_id").parquet(base_path)
+
+
+# ------------------------------------------------------ stream-stream joins
+
+def stream_window_join(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+    size_ms: int, delay_ms: int,
+) -> DataFrame:
+    """Stream-to-stream inner join of rows with equal key in the same tumbling
+    window. Both sides carry a watermark of ``delay_ms`` so Spark can drop a
+    window's join state once both watermarks pass its end."""
+    lw = left.withColumn("_lt", watermark_time(left_time)).withWatermark("_lt", f"{int(delay_ms)} milliseconds")
+    rw = right.withColumn("_rt", watermark_time(right_time)).withWatermark("_rt", f"{int(delay_ms)} milliseconds")
+    lw = lw.withColumn("_lw", F.window("_lt", f"{int(size_ms)} milliseconds"))
+    rw = rw.withColumn("_rw", F.window("_rt", f"{int(size_ms)} milliseconds")).withColumnRenamed(key, "_rk")
+    joined = lw.join(rw, (F.col(key) == F.col("_rk")) & (F.col("_lw") == F.col("_rw")))
+    return joined.withColumn("window_start_ms", F.unix_millis(F.col("_lw.start"))).drop(
+        "_lt", "_rt", "_lw", "_rw", "_rk")
+
+
+def stream_interval_join(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+    lower_ms: int, upper_ms: int, delay_ms: int,
+) -> DataFrame:
+    """Stream-to-stream inner join with ``l + lower <= r <= l + upper``; the
+    time bounds plus both watermarks let Spark evict join state."""
+    lw = left.withColumn("_lt", watermark_time(left_time)).withWatermark("_lt", f"{int(delay_ms)} milliseconds")
+    rw = right.withColumn("_rt", watermark_time(right_time)).withWatermark("_rt", f"{int(delay_ms)} milliseconds")
+    rw = rw.withColumnRenamed(key, "_rk")
+    cond = (
+        (F.col(key) == F.col("_rk"))
+        & (F.col("_rt") >= F.col("_lt") + F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS"))
+        & (F.col("_rt") <= F.col("_lt") + F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS"))
+    )
+    return lw.join(rw, cond).drop("_lt", "_rt", "_rk")
+
+
+def _action_streams(spark: SparkSession, base_dir: str, work: str):
+    from tidemark.sources.tables import PAGE_ACTIONS, page_actions
+
+    landing = f"{work}/landing"
+    land_slices(page_actions(spark, base_dir), landing, "action_ms", 2, ordered=True)
+    stream = without_marker(landed_stream(spark, landing, _landed_schema(PAGE_ACTIONS)))
+    clicks = stream.where(F.col("action") == "click").select(
+        "user_key", F.col("action_id").alias("click_id"), F.col("amount").alias("click_amount"),
+        F.col("action_ms").alias("click_ms"))
+    lookups = stream.where(F.col("action") == "lookup").select(
+        "user_key", F.col("action_id").alias("lookup_id"), F.col("amount").alias("lookup_amount"),
+        F.col("action_ms").alias("lookup_ms"))
+    return clicks, lookups
+
+
+def same_window_pairs_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 600_000) -> DataFrame:
+    """Clicks and lookups joined as two streams by user key and 4 s window."""
+    tuned(spark)
+    work = scratch_dir(spark, "window-join")
+    clicks, lookups = _action_streams(spark, base_dir, work)
+    pairs = stream_window_join(clicks, lookups, "user_key", "click_ms", "lookup_ms", 4000, delay_ms).select(
+        "user_key", "window_start_ms", "click_id", "lookup_id", "click_amount", "lookup_amount")
+    run_to_end(append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.schema(
+        "user_key string, window_start_ms long, click_id long, lookup_id long, click_amount int, lookup_amount int"
+    ).parquet(f"{work}/out")
+
+
+def interval_pairs_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 600_000) -> DataFrame:
+    """Each click joined as a stream with lookups of its user key within ±1 s."""
+    tuned(spark)
+    work = scratch_dir(spark, "interval-join")
+    clicks, lookups = _action_streams(spark, base_dir, work)
+    pairs = stream_interval_join(clicks, lookups, "user_key", "click_ms", "lookup_ms", -1000, 1000, delay_ms).select(
+        "user_key", "click_id", "lookup_id", "click_ms", "lookup_ms")
+    run_to_end(append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.schema(
+        "user_key string, click_id long, lookup_id long, click_ms long, lookup_ms long").parquet(f"{work}/out")
