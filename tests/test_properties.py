@@ -98,3 +98,16 @@ def test_consecutive_matches_ignore_segments(spark, rows, segment, limit):
             if a["bad"] and b["bad"] and c["bad"] and c["t"] - a["t"] < limit:
                 exp.append((a["id"], b["id"], c["id"]))
     assert_same_rows(got, pd.DataFrame(exp, columns=["step1_id", "step2_id", "step3_id"]).astype("int64"))
+
+
+@SETTINGS
+@given(rows=rows_strategy, width=st.integers(min_value=1, max_value=50))
+def test_keyed_lag_ignores_segment_width(spark, rows, width):
+    from tidemark.operators.scan import keyed_lag
+
+    d = _frame(spark, rows)
+    got = keyed_lag(d, ["k"], ["t", "id"], F.floor(F.col("t") / F.lit(width)), F.col("v"), "prev").select(
+        "id", "prev").toPandas()
+    pdf = d.toPandas().sort_values(["k", "t", "id"])
+    exp = pd.DataFrame({"id": pdf["id"], "prev": pdf.groupby("k")["v"].shift(1)})
+    assert_same_rows(got, exp)

@@ -211,3 +211,38 @@ def with_watermark_column(
     """
     wm = watermark_by_arrival(df, time_col, arrival_col, delay_ms, inclusive, bucket_ms)
     return df.join(wm, on=arrival_col, how="left")
+
+
+def keyed_lag(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence,
+    segment: Column,
+    value: Column,
+    out_col: str,
+) -> DataFrame:
+    """Add the previous row's ``value`` per key in ``order`` (null for a key's
+    first row), computed segment by segment like ``keyed_prefix``.
+
+    Inside a segment it is ``lag``; a segment's first row takes the last value
+    of the key's previous non-empty segment, found from one summary row per
+    segment.
+    """
+    order_cols = [_c(o) for o in order]
+    keys = list(keys)
+    d = df.withColumn("_seg", segment).withColumn("__lag_v", value)
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order_cols)
+    d = d.withColumn("__lag_local", F.lag("__lag_v").over(w)).withColumn(
+        "__lag_first", F.lag(F.lit(1)).over(w).isNull()
+    )
+    last = d.groupBy(*keys, "_seg").agg(F.max_by("__lag_v", F.struct(*order_cols)).alias("__lag_last"))
+    w_seg = Window.partitionBy(*keys).orderBy("_seg")
+    prev = last.select(
+        *[F.col(k).alias(f"_lk_{i}") for i, k in enumerate(keys)],
+        F.col("_seg").alias("_lseg"),
+        F.lag("__lag_last").over(w_seg).alias("__lag_prev"),
+    )
+    cond = [d["_seg"] == prev["_lseg"]] + [d[k].eqNullSafe(prev[f"_lk_{i}"]) for i, k in enumerate(keys)]
+    j = d.join(prev, on=cond, how="left")
+    out = F.when(F.col("__lag_first"), F.col("__lag_prev")).otherwise(F.col("__lag_local"))
+    return j.select(*[F.col(c) for c in df.columns], out.alias(out_col))
