@@ -17,7 +17,7 @@ from tidemark.plans import keyed, sensors
 from tidemark.sources.tables import sensor_readings
 
 
-def _rising_reference(pdf: pd.DataFrame, delay: int = 1000) -> pd.DataFrame:
+def _rising_simulation(pdf: pd.DataFrame, delay: int = 1000) -> pd.DataFrame:
     out = []
     rows = pdf[pdf.temperature.notna()].sort_values(["sensor_id", "arrival_ms", "reading_id"], kind="mergesort")
     for sid, g in rows.groupby("sensor_id", sort=False):
@@ -37,7 +37,7 @@ def _rising_reference(pdf: pd.DataFrame, delay: int = 1000) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["sensor_id", "alert_ms"]).astype({"alert_ms": "int64"})
 
 
-def _periodic_reference(pdf: pd.DataFrame, delay: int = 10000) -> pd.DataFrame:
+def _periodic_simulation(pdf: pd.DataFrame, delay: int = 10000) -> pd.DataFrame:
     out = []
     rows = pdf.sort_values(["sensor_id", "arrival_ms", "reading_id"], kind="mergesort")
     for sid, g in rows.groupby("sensor_id", sort=False):
@@ -54,7 +54,7 @@ def _periodic_reference(pdf: pd.DataFrame, delay: int = 10000) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["sensor_id", "fire_ms", "cnt"])
 
 
-def _early_firing_reference(events: pd.DataFrame, size: int = 10000, tick_ms: int = 1000) -> pd.DataFrame:
+def _early_firing_simulation(events: pd.DataFrame, size: int = 10000, tick_ms: int = 1000) -> pd.DataFrame:
     windows: dict = {}
     out = []
     mx = None
@@ -91,7 +91,7 @@ def _early_firing_reference(events: pd.DataFrame, size: int = 10000, tick_ms: in
 def test_rising_alerts_match_simulation(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     got = sensors.rising_temperature_alerts(spark, base).toPandas()
-    expected = _rising_reference(sensor_readings(spark, base).toPandas())
+    expected = _rising_simulation(sensor_readings(spark, base).toPandas())
     assert_same_rows(got, expected)
 
 
@@ -99,7 +99,7 @@ def test_rising_alerts_match_simulation(spark, data_root, scale):
 def test_periodic_counts_match_simulation(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     got = sensors.periodic_sensor_counts(spark, base).toPandas()
-    expected = _periodic_reference(sensor_readings(spark, base).toPandas())
+    expected = _periodic_simulation(sensor_readings(spark, base).toPandas())
     assert_same_rows(got, expected)
 
 
@@ -108,6 +108,6 @@ def test_early_firing_matches_simulation(spark, data_root, scale):
     base = f"{data_root}/{scale}"
     got = keyed.early_fired_window_counts(spark, base).toPandas()
     events = keyed._events(spark, base).select("line_id", "key", "ts_ms", "arrival_ms").toPandas()
-    expected = _early_firing_reference(events)
+    expected = _early_firing_simulation(events)
     got["tick"] = got["tick"].astype("Int64")
     assert_same_rows(got, expected)

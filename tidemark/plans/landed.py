@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.lines import parse_reading_csv, split_reading_csv_text
 from tidemark.sources.tables import reading_lines
 
-# DuckDB form of the typed parse, shared by the reference SQL below.
+# DuckDB form of the typed parse, shared by the DuckDB statements below.
 PARSED_READING_LINES_CTE = r"""
   rl AS (SELECT *, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM reading_lines),
   rt AS (SELECT *, [CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
