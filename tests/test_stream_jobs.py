@@ -87,3 +87,32 @@ def test_stream_interval_join(spark, data_root):
 
     b = _base(data_root)
     assert_same_rows(jobs.interval_pairs_streamed(spark, b).toPandas(), events.interval_pairs(spark, b).toPandas())
+
+
+def test_count_changelog_stream(spark, data_root):
+    b = _base(data_root)
+    assert_same_rows(jobs.count_changelog_streamed(spark, b).toPandas(), sensors.count_changelog(spark, b).toPandas())
+
+
+def test_event_timer_stream(spark, data_root):
+    b = _base(data_root)
+    got = jobs.event_timers_streamed(spark, b).toPandas()
+    assert_same_rows(got, keyed.event_time_timers(spark, b).toPandas())
+
+
+def test_late_route_stream(spark, data_root):
+    b = _base(data_root)
+    ev = _keyed_events_by_batch(spark, b)
+    expected = lateness.late_row_routes(ev.select("line_id", "key", "ts_ms", "_batch"), "ts_ms", "_batch", 1)
+    got = jobs.late_line_routes_streamed(spark, b)
+    assert_same_rows(got.toPandas(), expected.select("line_id", "key", "ts_ms", "route").toPandas())
+
+
+def test_gate_stream(spark, data_root):
+    b = _base(data_root)
+    assert_same_rows(jobs.gated_lines_streamed(spark, b).toPandas(), keyed.gated_lines(spark, b).toPandas())
+
+
+def test_top_two_stream(spark, data_root):
+    b = _base(data_root)
+    assert_same_rows(jobs.top_two_streamed(spark, b).toPandas(), sensors.top_two_temperatures(spark, b).toPandas())

@@ -26,6 +26,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.sources.tables import SCHEMAS, table_path
 
 EOI_COL = "_end_of_input"
+# The same flag as handed to stateful processors, whose input column names
+# must not start with an underscore.
+MARKER_COL = "end_of_input"
 # Latest event time a watermark column can hold (milliseconds, year ~287,000),
 # used to time end-of-input markers and to clamp absurd event times.
 END_OF_TIME_MS = 9_000_000_000_000_000

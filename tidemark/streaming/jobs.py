@@ -668,3 +668,107 @@ def interval_pairs_streamed(spark: SparkSession, base_dir: str, delay_ms: int =
     run_to_end(append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.schema(
         "user_key string, click_id long, lookup_id long, click_ms long, lookup_ms long").parquet(f"{work}/out")
+
+
+# ---------------------------------------------- more keyed state on streams
+
+def count_changelog_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings streamed; each reading retracts its sensor's previous count and
+    adds the new one (``CountChangelog``), appended to a folder."""
+    from tidemark.streaming.processors import CountChangelog
+
+    def build(stream: DataFrame) -> DataFrame:
+        return _processor_job(stream, "sensor_id", CountChangelog("arrival_ms", "reading_id"), CountChangelog.OUTPUT,
+                              None, ["sensor_id", "arrival_ms", "reading_id"])
+
+    return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS,
+                                    "arrival_ms", "count-changelog", build, CountChangelog.OUTPUT)
+
+
+def event_timers_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 10000) -> DataFrame:
+    """Parsed socket lines streamed; each sets an event-time timer at its time
+    plus ``delay_ms``, late lines included; firings are appended and read back
+    once per key and instant (a timer re-registered after firing fires again)."""
+    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.streaming.processors import TimerPerRow
+    from tidemark.streaming.stateful import keyed_process
+
+    def build(stream: DataFrame) -> DataFrame:
+        ev = _keyed_line_events(stream)
+        keep = ["key", "ts_ms"] + ([EOI_COL] if EOI_COL in ev.columns else [])
+        return keyed_process(ev.select(*keep), "key", TimerPerRow("ts_ms", delay_ms), TimerPerRow.OUTPUT,
+                             time_col="ts_ms", pass_late_rows=True)
+
+    fired = _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), KEYED_LINES, "arrival_ms",
+                                     "event-timers", build, TimerPerRow.OUTPUT)
+    return fired.distinct()
+
+
+def late_line_routes_streamed(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataFrame:
+    """Parsed socket lines streamed; a line behind the watermark it meets (an
+    ascending watermark, advanced per micro-batch) is routed ``late``."""
+    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.streaming.processors import LateRowRouter
+    from tidemark.streaming.stateful import keyed_process
+
+    def build(stream: DataFrame) -> DataFrame:
+        ev = _keyed_line_events(stream).withColumn("bucket", F.pmod(F.hash("line_id"), F.lit(buckets)))
+        keep = ["bucket", "line_id", "key", "ts_ms"] + ([EOI_COL] if EOI_COL in ev.columns else [])
+        return keyed_process(ev.select(*keep), "bucket", LateRowRouter(), LateRowRouter.OUTPUT,
+                             time_col="ts_ms", delay="1 millisecond", pass_late_rows=True)
+
+    return _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), KEYED_LINES, "arrival_ms",
+                                    "late-routes", build, LateRowRouter.OUTPUT)
+
+
+def gate_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines and controls as one time-ordered event table for the gate:
+    ``key, t, rank`` (1 control, 2 data), ``line_id``, ``payload``."""
+    from tidemark.functions.strings import jvm_split
+    from tidemark.sources.tables import gate_controls, keyed_lines
+
+    lines = keyed_lines(spark, base_dir).where(F.col("port") == 8888).withColumn("_f", jvm_split("line", " "))
+    data = lines.where(F.size("_f") >= 2).select(
+        F.col("_f")[0].alias("key"), F.col("arrival_ms").alias("t"), F.lit(2).alias("rank"),
+        "line_id", F.col("_f")[1].alias("payload"))
+    controls = gate_controls(spark, base_dir).select(
+        F.concat("value", F.lit("1")).alias("key"), F.col("control_ms").alias("t"), F.lit(1).alias("rank"),
+        F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("string").alias("payload"))
+    return data.unionByName(controls)
+
+
+def gated_lines_streamed(spark: SparkSession, base_dir: str, open_ms: int = 100_000) -> DataFrame:
+    """Data lines and gate controls streamed together; ``ControlGate`` passes
+    data while a control keeps its key open."""
+    from tidemark.streaming.processors import ControlGate
+
+    events = gate_events(spark, base_dir)
+
+    def build(stream: DataFrame) -> DataFrame:
+        return _processor_job(stream, "key", ControlGate(open_ms), ControlGate.OUTPUT, "t",
+                              ["key", "t", "rank", "line_id", "payload"])
+
+    return _append_processor_output(spark, base_dir, events, events.schema, "t", "gate", build, ControlGate.OUTPUT)
+
+
+def top_two_streamed(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """Readings streamed; each sensor's two highest temperatures kept in state
+    and merged into a table keyed by (sensor, rank) after every micro-batch."""
+    from tidemark.streaming.processors import TopK
+    from tidemark.streaming.stateful import keyed_process
+
+    tuned(spark)
+    work = scratch_dir(spark, "top-two")
+    table = UpsertTable(f"{work}/table", ["sensor_id", "rank"])
+    out_schema = T.StructType([T.StructField("sensor_id", T.StringType()),
+                               T.StructField("temperature", T.DoubleType()), T.StructField("rank", T.IntegerType())])
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        ranked = keyed_process(without_marker(stream).select("sensor_id", "temperature"), "sensor_id",
+                               TopK("temperature", k, "sensor_id", "temperature"), out_schema,
+                               output_mode="Update")
+        return ranked.writeStream.outputMode("update").foreachBatch(table.merge_batch).option(
+            "checkpointLocation", f"{work}/checkpoint")
+
+    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job, ordered=False)
+    return table.current(spark).select("sensor_id", "temperature", F.col("rank").cast("int"))

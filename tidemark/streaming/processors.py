@@ -14,8 +14,9 @@ result equal to the batch result:
   them, sorted, once the watermark has passed them; a timer at the earliest
   buffered time makes the release happen even when the key gets no new rows.
 
-Rows flagged by an end-of-input marker column are skipped; the marker only
-advances the watermark.
+Rows flagged by the end-of-input marker column are skipped; the marker only
+advances the watermark. Input column names must not start with an underscore:
+rows reach a processor as named tuples, which rename such fields.
 """
 
 from __future__ import annotations
@@ -26,7 +27,46 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.sources.streams import EOI_COL
+from tidemark.sources.streams import MARKER_COL
+
+# Column types used by the processors' state and output schemas.
+_TYPES = {
+    "long": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "array<long>": T.ArrayType(T.LongType()),
+}
+
+
+def schema_of(spec: str) -> T.StructType:
+    """``"name type, ..."`` to a ``StructType`` (types from ``_TYPES``), without
+    needing a Spark session, so the processors import anywhere."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[kind.strip()]))
+    return T.StructType(fields)
+
+
+
+def _records(pdf: pd.DataFrame, schema: T.StructType) -> list[tuple]:
+    """Rows of ``pdf`` as tuples of plain Python values typed by ``schema``
+    (pandas turns integer columns with nulls into floats)."""
+    columns = []
+    for field in schema.fields:
+        values = pdf[field.name].tolist()
+        if isinstance(field.dataType, (T.LongType, T.IntegerType)):
+            values = [None if v is None or pd.isna(v) else int(v) for v in values]
+        elif isinstance(field.dataType, T.DoubleType):
+            values = [None if v is None or pd.isna(v) else float(v) for v in values]
+        elif isinstance(field.dataType, T.BooleanType):
+            values = [None if v is None or pd.isna(v) else bool(v) for v in values]
+        else:
+            values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in values]
+        columns.append(values)
+    return list(zip(*columns))
 
 
 def _real_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -34,8 +74,8 @@ def _real_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     if not frames:
         return pd.DataFrame()
     pdf = pd.concat(frames, ignore_index=True)
-    if EOI_COL in pdf.columns:
-        pdf = pdf[~pdf[EOI_COL].fillna(False).astype(bool)]
+    if MARKER_COL in pdf.columns:
+        pdf = pdf[~pdf[MARKER_COL].fillna(False).astype(bool)]
     return pdf.sort_values(order, kind="mergesort")
 
 
@@ -212,7 +252,7 @@ class OrderedRelease(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _real_rows(rows, self.names[:2])
-        incoming = [] if pdf.empty else list(pdf[self.names].itertuples(index=False, name=None))
+        incoming = [] if pdf.empty else _records(pdf, self.FIELDS)
         out = self._release(key, timerValues.getCurrentWatermarkInMs(), incoming)
         if out:
             yield pd.DataFrame(out, columns=self.OUTPUT.fieldNames())
@@ -238,11 +278,11 @@ class FailedLoginRuns(OrderedRelease):
         T.StructField("is_fail", T.BooleanType()),
         T.StructField("ip_addr", T.StringType()),
     ])
-    MATCH_STATE = T.StructType.fromDDL(
+    MATCH_STATE = schema_of(
         "p1_ms long, p1_id long, p1_fail boolean, p1_ip string, "
         "p2_ms long, p2_id long, p2_fail boolean, p2_ip string"
     )
-    OUTPUT = T.StructType.fromDDL(
+    OUTPUT = schema_of(
         "user_id string, first_event_id long, second_event_id long, third_event_id long, "
         "first_ip string, second_ip string, third_ip string, first_ms long, last_ms long"
     )
@@ -277,7 +317,7 @@ class PaymentTimeout(OrderedRelease):
         T.StructField("order_type", T.StringType()),
     ])
     MATCH_STATE = T.StructType([T.StructField("create_ms", T.LongType()), T.StructField("create_id", T.LongType())])
-    OUTPUT = T.StructType.fromDDL(
+    OUTPUT = schema_of(
         "order_id string, create_event_id long, status string, create_ms long, event_ms long"
     )
 
@@ -391,7 +431,7 @@ class RunningMaxPerRow(StatefulProcessor):
 
     def __init__(self, value_col: str, time_col: str, id_col: str, carry: list[str], output_ddl: str):
         self.value_col, self.time_col, self.id_col, self.carry = value_col, time_col, id_col, carry
-        self.names = T.StructType.fromDDL(output_ddl).fieldNames()
+        self.names = schema_of(output_ddl).fieldNames()
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("max", T.StructType([T.StructField("mx", T.DoubleType())]))
@@ -416,3 +456,138 @@ class RunningMaxPerRow(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class CountChangelog(StatefulProcessor):
+    """Add/retract changelog of a running count: the first row adds count 1;
+    each later row retracts the previous count and adds the new one. State:
+    the count so far, which also numbers the changes."""
+
+    OUTPUT = schema_of("sensor_id string, seq long, is_add boolean, cnt long")
+
+    def __init__(self, time_col: str, id_col: str):
+        self.time_col, self.id_col = time_col, id_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("count", T.StructType([T.StructField("n", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, [self.time_col, self.id_col])
+        if pdf.empty:
+            return
+        n = self.state.get()[0] if self.state.exists() else 0
+        out = []
+        for _ in range(len(pdf)):
+            if n == 0:
+                out.append((key[0], 1, True, 1))
+            else:
+                out.append((key[0], 2 * n, False, n))
+                out.append((key[0], 2 * n + 1, True, n + 1))
+            n += 1
+        self.state.update((n,))
+        yield pd.DataFrame(out, columns=self.OUTPUT.fieldNames())
+
+    def close(self) -> None:
+        pass
+
+
+class TimerPerRow(StatefulProcessor):
+    """Each row registers an event-time timer at ``time + delay`` for its key;
+    equal timers of a key merge, and each firing emits ``(key, fire_ms)``."""
+
+    OUTPUT = schema_of("key string, fire_ms long")
+
+    def __init__(self, time_col: str, delay_ms: int):
+        self.time_col, self.delay = time_col, delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, [self.time_col])
+        for t in sorted(set(pdf[self.time_col].tolist())) if not pdf.empty else []:
+            self.handle.registerTimer(int(t) + self.delay)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"key": [key[0]], "fire_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        pass
+
+
+class LateRowRouter(StatefulProcessor):
+    """Route each row ``late`` when its time is behind the watermark it meets,
+    ``main`` otherwise. Stateless apart from reading the watermark; keyed by
+    any spreading key. Run it with late rows passed through."""
+
+    OUTPUT = schema_of("line_id long, key string, ts_ms long, route string")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, ["ts_ms", "line_id"])
+        if pdf.empty:
+            return
+        wm = timerValues.getCurrentWatermarkInMs()
+        routes = ["late" if (wm > 0 and t < wm) else "main" for t in pdf["ts_ms"].tolist()]
+        yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "key": pdf["key"].to_numpy(),
+                            "ts_ms": pdf["ts_ms"].to_numpy(), "route": routes})
+
+    def close(self) -> None:
+        pass
+
+
+class TopK(StatefulProcessor):
+    """The ``k`` largest values per key (equal values take separate ranks);
+    after each micro-batch the key's current ranking is emitted for upsert."""
+
+    def __init__(self, value_col: str, k: int, key_name: str, value_name: str):
+        self.value_col, self.k, self.key_name, self.value_name = value_col, k, key_name, value_name
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.top = handle.getListState("top", T.StructType([T.StructField("v", T.DoubleType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, [self.value_col])
+        values = [] if pdf.empty else pdf[self.value_col].dropna().astype(float).tolist()
+        if not values:
+            return
+        kept = [r[0] for r in self.top.get()] if self.top.exists() else []
+        best = sorted(kept + values, reverse=True)[: self.k]
+        self.top.put([(v,) for v in best])
+        yield pd.DataFrame({self.key_name: [key[0]] * len(best), self.value_name: best,
+                            "rank": list(range(1, len(best) + 1))})
+
+    def close(self) -> None:
+        pass
+
+
+class ControlGate(OrderedRelease):
+    """Controls open their key until ``control + open_ms``; data rows pass while
+    open. Events are released in time order with controls before data at the
+    same time; scheduled closes at or before an event apply first.
+    Match state: the latest open, the latest applied close, pending closes."""
+
+    FIELDS = schema_of("t long, rank int, line_id long, payload string")
+    MATCH_STATE = schema_of("last_open long, last_close long, pending array<long>")
+    OUTPUT = schema_of("line_id long, key string, payload string, arrival_ms long")
+
+    def __init__(self, open_ms: int = 100_000):
+        self.open_ms = open_ms
+
+    def on_events(self, key, events, state):
+        last_open, last_close, pending = (None, None, []) if state is None else (state[0], state[1], list(state[2] or []))
+        out = []
+        for t, rank, line_id, payload in sorted(events, key=lambda e: (e[0], e[1], e[2] or 0)):
+            due = [p for p in pending if p <= t]
+            if due:
+                last_close = max([last_close] + due) if last_close is not None else max(due)
+                pending = [p for p in pending if p > t]
+            if rank == 1:
+                last_open = t
+                pending.append(t + self.open_ms)
+            elif last_open is not None and (last_close is None or last_open >= last_close):
+                out.append((line_id, key[0], payload, t))
+        return out, (last_open, last_close, pending)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.session import scratch_dir, ship_python_code, tuned
-from tidemark.sources.streams import EOI_COL, watermark_time, without_marker
+from tidemark.sources.streams import EOI_COL, MARKER_COL, watermark_time, without_marker
 from tidemark.sources.tables import SENSOR_READINGS, sensor_readings
 
 STATS_SCHEMA = T.StructType([
@@ -67,6 +67,8 @@ def keyed_process(
         if pass_late_rows:
             d = d.drop("_event_time")
         time_mode = "EventTime"
+        if EOI_COL in d.columns:
+            d = d.withColumnRenamed(EOI_COL, MARKER_COL)
     else:
         d = without_marker(d)
     return d.groupBy(key).transformWithStateInPandas(processor, output_schema, output_mode, time_mode)
@@ -96,8 +98,8 @@ class RunningStats(StatefulProcessor):
             cnt, mx, last, timer = self.stats.get()
         seen = False
         for pdf in rows:
-            if EOI_COL in pdf.columns:
-                pdf = pdf[~pdf[EOI_COL].fillna(False).astype(bool)]
+            if MARKER_COL in pdf.columns:
+                pdf = pdf[~pdf[MARKER_COL].fillna(False).astype(bool)]
             if pdf.empty:
                 continue
             seen = True
