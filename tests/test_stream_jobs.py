@@ -116,3 +116,15 @@ def test_gate_stream(spark, data_root):
 def test_top_two_stream(spark, data_root):
     b = _base(data_root)
     assert_same_rows(jobs.top_two_streamed(spark, b).toPandas(), sensors.top_two_temperatures(spark, b).toPandas())
+
+
+def test_over_rows_stream(spark, data_root):
+    b = _base(data_root)
+    got = jobs.over_frame_counts_streamed(spark, b, rows=2).toPandas()
+    assert_same_rows(got, sensors.rows_frame_counts(spark, b).toPandas())
+
+
+def test_over_range_stream(spark, data_root):
+    b = _base(data_root)
+    got = jobs.over_frame_counts_streamed(spark, b, rows=None).toPandas()
+    assert_same_rows(got, sensors.range_frame_counts(spark, b).toPandas())

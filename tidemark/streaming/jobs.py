@@ -312,12 +312,14 @@ def keyed_process_running_stats(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------- stateful processors
 
 def _processor_job(
-    stream: DataFrame, key: str, processor, output_schema, time_col: str, columns: Sequence[str]
+    stream: DataFrame, key: str, processor, output_schema, time_col: str, columns: Sequence[str],
+    pass_late_rows: bool = False,
 ) -> DataFrame:
     from tidemark.streaming.stateful import keyed_process
 
     keep = [*columns, EOI_COL] if EOI_COL in stream.columns else list(columns)
-    return keyed_process(stream.select(*keep), key, processor, output_schema, time_col=time_col)
+    return keyed_process(stream.select(*keep), key, processor, output_schema, time_col=time_col,
+                         pass_late_rows=pass_late_rows)
 
 
 def _append_processor_output(
@@ -772,3 +774,19 @@ def top_two_streamed(spark: SparkSession, base_dir: str, k: int = 2) -> DataFram
 
     replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job, ordered=False)
     return table.current(spark).select("sensor_id", "temperature", F.col("rank").cast("int"))
+
+
+def over_frame_counts_streamed(spark: SparkSession, base_dir: str, rows: int | None = 2) -> DataFrame:
+    """Readings streamed in event-time slices; per sensor, OVER-frame counts in
+    event-time order (``rows`` preceding rows, or a cumulative range count
+    with ``rows=None``), rows released once the watermark passes them. Rows
+    at or behind the watermark (such as device clock resets to time 0 in the
+    first micro-batch) are passed to the processor rather than dropped."""
+    from tidemark.streaming.processors import OverFrameCount
+
+    def build(stream: DataFrame) -> DataFrame:
+        return _processor_job(stream, "sensor_id", OverFrameCount(rows), OverFrameCount.OUTPUT, "ts_ms",
+                              ["sensor_id", "ts_ms", "reading_id"], pass_late_rows=True)
+
+    return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "ts_ms",
+                                    "over-frames", build, OverFrameCount.OUTPUT)

@@ -591,3 +591,38 @@ class ControlGate(OrderedRelease):
             elif last_open is not None and (last_close is None or last_open >= last_close):
                 out.append((line_id, key[0], payload, t))
         return out, (last_open, last_close, pending)
+
+
+class OverFrameCount(OrderedRelease):
+    """OVER-frame counts on a stream, in event-time order per key.
+
+    ``rows=n``: count of the row and up to ``n`` rows before it
+    (``ROWS BETWEEN n PRECEDING AND CURRENT ROW``). ``rows=None``: cumulative
+    count up to the row's time, rows with equal times sharing one result
+    (``RANGE UNBOUNDED PRECEDING``). Rows wait in state until the watermark
+    passes them; equal times are then released together. Match state: rows
+    counted so far.
+    """
+
+    FIELDS = schema_of("ts_ms long, reading_id long")
+    MATCH_STATE = schema_of("seen long")
+    OUTPUT = schema_of("reading_id long, sensor_id string, ts_ms long, cnt long")
+
+    def __init__(self, rows: int | None):
+        self.rows = rows
+
+    def on_events(self, key, events, state):
+        seen = 0 if state is None else state[0]
+        out = []
+        if self.rows is not None:
+            for ts, rid in events:
+                seen += 1
+                out.append((rid, key[0], ts, min(seen, self.rows + 1)))
+            return out, (seen,)
+        by_time: dict = {}
+        for ts, rid in events:
+            by_time.setdefault(ts, []).append(rid)
+        for ts in sorted(by_time):
+            seen += len(by_time[ts])
+            out.extend((rid, key[0], ts, seen) for rid in by_time[ts])
+        return out, (seen,)
