@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_over
-from tidemark.plans import events, keyed, landed, sensors, text
+from tidemark.plans import events, keyed, landed, quality, sensors, text
 from tidemark.streaming import jobs
 
 BATCH_CASES = [
@@ -71,6 +71,7 @@ BATCH_CASES = [
     (events.interval_pairs, events.INTERVAL_PAIRS_SQL),
     (events.top_two_amounts, events.TOP_TWO_AMOUNTS_SQL),
     (events.topic_readings, events.TOPIC_READINGS_SQL),
+    (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
 ]
 
 STREAM_CASES = [

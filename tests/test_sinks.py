@@ -60,3 +60,18 @@ def test_keyed_lines_fail_by_default_and_tag_on_request(spark):
     assert [(r.key, r.ts_ms, r.ok) for r in tagged] == [("k", 12000, True), (None, None, False)]
     with pytest.raises(Exception, match="unparseable keyed line"):
         parse_keyed_lines(d).collect()
+
+
+def test_arrival_delay_profile_against_exact_shares(spark, data_root):
+    from tidemark.plans import quality
+
+    base = f"{data_root}/odd"
+    got = quality.arrival_delay_profile(spark, base).toPandas().set_index("sensor_id")
+    pdf = sensors.readings_with_event_time(spark, base).toPandas()
+    clean = pdf[pdf.ts_ms > 0].assign(delay=lambda x: x.arrival_ms - x.ts_ms)
+    for sid, g in clean.groupby("sensor_id"):
+        row = got.loc[sid]
+        assert row.readings == (pdf.sensor_id == sid).sum()
+        assert abs(row.late_share_5s - (g.delay > 5000).mean()) < 1e-12
+        v = row.delay_p50_ms
+        assert (g.delay < v).mean() <= 0.5 + 0.01 and (g.delay <= v).mean() >= 0.5 - 0.01
