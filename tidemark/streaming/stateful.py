@@ -142,7 +142,7 @@ def running_stats_job(stream: DataFrame, out_dir: str, checkpoint: str) -> DataS
 
 
 def run_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay the readings through ``RunningStats`` with a restart midway and
+    """Replay the readings through ``RunningStats`` in two micro-batches and
     return everything the job emitted."""
     from tidemark.streaming.jobs import replay_in_stages
 
@@ -152,6 +152,6 @@ def run_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     replay_in_stages(
         sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms",
         lambda s: running_stats_job(s, out, f"{work}/checkpoint"),
-        eoi_times=("arrival_ms",), eoi_gap_ms=3_600_000,
+        stages=(2,), eoi_times=("arrival_ms",), eoi_gap_ms=3_600_000,
     )
     return spark.read.schema(STATS_SCHEMA).parquet(out)
