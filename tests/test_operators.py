@@ -208,3 +208,15 @@ def test_word_counts(spark):
     sliding = text.word_count_sliding(d, "line", "t", 6000, 3000)
     assert sorted(_rows(sliding, "word", "window_start_ms", "cnt")) == [
         ("hello", 0, 2), ("hello", 3000, 2), ("world", 0, 1), ("world", 3000, 1)]
+
+
+def test_copies_collapse_and_expand(spark):
+    d = spark.createDataFrame([("k", 1000, 7)] * 5 + [("k", 2000, 8)], "k string, t long, id long")
+    collapsed = running.collapse_copies(d)
+    assert sorted(_rows(collapsed, "t", "_copies")) == [(1000, 5), (2000, 1)]
+    expanded = running.expand_copies(collapsed, index_col="i", chunk=2)
+    assert sorted(_rows(expanded, "t", "i")) == [(1000, 1), (1000, 2), (1000, 3), (1000, 4), (1000, 5), (2000, 1)]
+    counted = running.rows_frame_count(d, "k", ["t", "id"], 2)
+    assert sorted(r.cnt for r in counted.collect()) == [1, 2, 3, 3, 3, 3]
+    ranged = running.range_count(d, "k", "t")
+    assert sorted(r.cnt for r in ranged.collect()) == [5, 5, 5, 5, 5, 6]

@@ -2,7 +2,10 @@
 
 Running aggregates use ``keyed_prefix`` so a key's ordered rows are scanned in
 time segments on many tasks (see ``operators.scan``). The order always ends in
-a tie-breaker; exact copies tie and, being identical, give identical output.
+a tie-breaker. Exact copies tie in that order, so they are first collapsed to
+one row per group with its size (``collapse_copies``), scanned weighted by
+that size, and expanded again (``expand_copies``): a group of copies holding
+a large share of the input never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +24,40 @@ def _segment(time_col: str, segment_ms: int) -> Column:
     return F.floor(F.col(time_col) / F.lit(int(segment_ms)))
 
 
+COPY_CHUNK = 1_000_000
+
+
+def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
+    """One row per group of exact copies, with the group's size.
+
+    A partial aggregate, so a group of copies holding a large share of the
+    input is reduced map-side before any shuffle.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def expand_copies(df: DataFrame, count_col: str = "_copies", index_col: str | None = None,
+                  chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row ``count_col`` times (dropping that column); with
+    ``index_col`` each copy gets its number 1..n.
+
+    Groups larger than ``chunk`` are cut into chunks that are spread over
+    tasks before they are expanded; smaller groups expand where they are.
+    """
+    n = F.col(count_col)
+    small = df.where(n <= chunk).withColumn("_chunk", F.lit(0).cast("long"))
+    big = df.where(n > chunk).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk))))
+    )
+    big = big.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col])
+    parts = small.unionByName(big)
+    lo = F.col("_chunk") * F.lit(chunk) + 1
+    hi = F.least(F.col("_chunk") * F.lit(chunk) + F.lit(chunk), n)
+    out = parts.withColumn("_copy_no", F.explode(F.sequence(lo, hi))).drop("_chunk")
+    out = out.drop(count_col)
+    return out.withColumnRenamed("_copy_no", index_col) if index_col else out.drop("_copy_no")
+
+
 def running_max(
     df: DataFrame,
     key: str,
@@ -33,14 +70,18 @@ def running_max(
     """Per key, the largest non-null ``value_col`` at or before each row.
 
     ``order[0]`` is the time used for segmenting. With ``first_col=(src, out)``
-    the value of ``src`` in the key's first row is added as ``out``.
+    the value of ``src`` in the key's first row is added as ``out``. Exact
+    copies give identical results, so they are collapsed before the scan and
+    expanded after it.
     """
     measures = {out_col: ("max", F.col(value_col))}
     if first_col:
         measures[first_col[1]] = ("first", F.col(first_col[0]))
-    return keyed_prefix(
-        df, [key], order, _segment(order[0], segment_ms), measures, inclusive=True
+    distinct = collapse_copies(df)
+    scanned = keyed_prefix(
+        distinct, [key], order, _segment(order[0], segment_ms), measures, inclusive=True
     )
+    return expand_copies(scanned)
 
 
 def rows_frame_count(
@@ -50,14 +91,19 @@ def rows_frame_count(
     """``COUNT(*) OVER (PARTITION BY key ORDER BY order ROWS BETWEEN n PRECEDING
     AND CURRENT ROW)``: the row's position in its key, capped at ``n + 1``.
 
-    The position comes from a segmented running count, so a hot key is not
-    sorted in one task.
+    The position comes from a segmented running count over groups of exact
+    copies (weighted by group size); copy ``i`` of a group whose earlier rows
+    number ``b`` is at position ``b + i``.
     """
+    distinct = collapse_copies(df)
     pos = keyed_prefix(
-        df, [key], order, _segment(order[0], segment_ms),
-        {"_pos": ("count", F.lit(1))}, inclusive=True,
+        distinct, [key], order, _segment(order[0], segment_ms),
+        {"_through": ("sum", F.col("_copies"))}, inclusive=True,
     )
-    return pos.withColumn(out_col, F.least(F.col("_pos"), F.lit(preceding + 1)).cast("long")).drop("_pos")
+    pos = pos.withColumn("_before", F.col("_through") - F.col("_copies")).drop("_through")
+    rows = expand_copies(pos, index_col="_i")
+    position = F.col("_before") + F.col("_i")
+    return rows.withColumn(out_col, F.least(position, F.lit(preceding + 1)).cast("long")).drop("_before", "_i")
 
 
 def range_count(
@@ -65,12 +111,14 @@ def range_count(
     segment_ms: int = DEFAULT_SEGMENT_MS,
 ) -> DataFrame:
     """Cumulative count per key up to and including each row's time; rows with
-    equal time share one result (``RANGE UNBOUNDED PRECEDING``)."""
+    equal time share one result (``RANGE UNBOUNDED PRECEDING``). Exact copies
+    are collapsed and weighted by their number before the scan."""
+    distinct = collapse_copies(df)
     out = keyed_prefix(
-        df, [key], [time_col], _segment(time_col, segment_ms),
-        {out_col: ("count", F.lit(1))}, inclusive=True, frame="range",
+        distinct, [key], [time_col], _segment(time_col, segment_ms),
+        {out_col: ("sum", F.col("_copies"))}, inclusive=True, frame="range",
     )
-    return out.withColumn(out_col, F.col(out_col).cast("long"))
+    return expand_copies(out.withColumn(out_col, F.col(out_col).cast("long")))
 
 
 def retract_changelog_from_counts(
