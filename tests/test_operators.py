@@ -220,3 +220,14 @@ def test_copies_collapse_and_expand(spark):
     assert sorted(r.cnt for r in counted.collect()) == [1, 2, 3, 3, 3, 3]
     ranged = running.range_count(d, "k", "t")
     assert sorted(r.cnt for r in ranged.collect()) == [5, 5, 5, 5, 5, 6]
+
+
+def test_consecutive_matches_over_copies(spark):
+    # Five copies of one failed login, then another failure: 3 matches inside
+    # the copies and one that ends on the last event.
+    data = [("u", 1, 1000, True)] * 5 + [("u", 2, 1500, True)]
+    d = spark.createDataFrame(data, "user string, id long, ms long, fail boolean")
+    fail = F.col("fail")
+    m = patterns.consecutive_matches(d, "user", "ms", "id", [fail, fail, fail], 5000, ["id", "ms"])
+    got = sorted(_rows(m, "step1_id", "step2_id", "step3_id"))
+    assert got == [(1, 1, 1), (1, 1, 1), (1, 1, 1), (1, 1, 2)]

@@ -85,6 +85,7 @@ def test_interval_join_equals_pairs(spark, left, right, lo, hi):
 @given(rows=rows_strategy, segment=st.integers(min_value=1, max_value=20), limit=st.integers(min_value=1, max_value=15))
 def test_consecutive_matches_ignore_segments(spark, rows, segment, limit):
     data = [(k, i, t, v is not None and v < 0) for i, (k, t, v) in enumerate(rows)]
+    data = data + [r for r in data if r[2] % 3 == 0]
     d = spark.createDataFrame(data, "k string, id long, t long, bad boolean")
     bad = F.col("bad")
     got = patterns.consecutive_matches(d, "k", "t", "id", [bad, bad, bad], limit, ["id", "t"],

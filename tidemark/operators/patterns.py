@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.running import collapse_copies, expand_copies
+
 DEFAULT_SEGMENT_MS = 600_000
 
 
@@ -53,25 +55,62 @@ def consecutive_matches(
     the columns ``step{i}_{c}`` for ``c`` in ``carry`` (which should include
     ``time_col`` and ``id_col``). Every event counts; none is dropped first,
     because an event that fails a step still breaks a run.
+
+    Exact copies are separate events. They are collapsed to one row per group
+    with its size ``m`` first, so a hot group of copies is never sorted in one
+    task: a match starting in a group either lies inside it (``m - n + 1``
+    identical matches, expanded in chunks) or starts in one of its last
+    ``n - 1`` copies and continues into the next groups, which ``lead`` over
+    the following ``n - 1`` groups reaches.
     """
     n = len(step_conditions)
     d = df.where(F.col(time_col).isNotNull())
     for i, cond in enumerate(step_conditions):
         d = d.withColumn(f"_ok{i}", F.coalesce(cond, F.lit(False)))
-    payload = F.struct(*[F.col(c) for c in carry], *[F.col(f"_ok{i}") for i in range(n)])
-    d = _with_halo(d.withColumn("_ev", payload), time_col, limit_ms, segment_ms)
+    fields = [F.col(c) for c in carry] + [F.col(f"_ok{i}") for i in range(n)]
+    d = d.select(key, time_col, id_col, F.struct(*fields).alias("_ev"))
+    d = collapse_copies(d, "_m")
+    d = _with_halo(d, time_col, limit_ms, segment_ms)
     w = Window.partitionBy(key, "_seg").orderBy(time_col, id_col)
-    for i in range(1, n):
-        d = d.withColumn(f"_ev{i}", F.lead("_ev", i).over(w))
-    d = d.withColumnRenamed("_ev", "_ev0")
-    cond = F.col("_own")
-    for i in range(n):
-        cond = cond & F.coalesce(F.col(f"_ev{i}._ok{i}"), F.lit(False))
-    cond = cond & (F.col(f"_ev{n - 1}.{time_col}") - F.col(f"_ev0.{time_col}") < F.lit(int(limit_ms)))
+    nexts = [F.lead(F.struct(F.col("_ev").alias("e"), F.col("_m").alias("m")), h).over(w) for h in range(1, n)]
+    cap = F.lit(max(n - 1, 1))
+    empty = F.array_repeat(F.col("_ev"), 0)
+    parts = [
+        F.coalesce(F.array_repeat(nx.getField("e"), F.least(nx.getField("m"), cap).cast("int")), empty)
+        for nx in nexts
+    ]
+    following = F.slice(F.flatten(F.array(*parts)), 1, n - 1) if n > 1 else empty
+    d = d.withColumn("_next", following)
+
+    def valid(events):
+        ok = F.lit(True)
+        for i, e in enumerate(events):
+            ok = ok & F.coalesce(e.getField(f"_ok{i}"), F.lit(False))
+        gap = events[-1].getField(time_col) - events[0].getField(time_col)
+        return ok & (gap < F.lit(int(limit_ms)))
+
+    def shape(events):
+        return F.struct(*[e.alias(f"s{i}") for i, e in enumerate(events)])
+
+    ev = F.col("_ev")
+    candidates = []
+    inner = [ev] * n
+    candidates.append(F.when(
+        (F.col("_m") >= n) & valid(inner), F.struct(shape(inner).alias("steps"), (F.col("_m") - n + 1).alias("times"))
+    ))
+    for r in range(n - 1):
+        tail = [F.element_at(F.col("_next"), k + 1) for k in range(n - 1 - r)]
+        events = [ev] * (r + 1) + tail
+        ok = (F.col("_m") > r) & (F.size("_next") >= n - 1 - r) & valid(events)
+        candidates.append(F.when(ok, F.struct(shape(events).alias("steps"), F.lit(1).cast("long").alias("times"))))
+    starts = d.where("_own").select(key, F.explode(F.array(*candidates)).alias("_match")).where(
+        F.col("_match").isNotNull()
+    )
     out = [F.col(key)]
     for i in range(n):
-        out += [F.col(f"_ev{i}.{c}").alias(f"step{i + 1}_{c}") for c in carry]
-    return d.where(cond).select(*out)
+        out += [F.col(f"_match.steps.s{i}.{c}").alias(f"step{i + 1}_{c}") for c in carry]
+    matches = starts.select(*out, F.col("_match.times").alias("_copies"))
+    return expand_copies(matches)
 
 
 def followed_within(
