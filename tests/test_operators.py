@@ -231,3 +231,16 @@ def test_consecutive_matches_over_copies(spark):
     m = patterns.consecutive_matches(d, "user", "ms", "id", [fail, fail, fail], 5000, ["id", "ms"])
     got = sorted(_rows(m, "step1_id", "step2_id", "step3_id"))
     assert got == [(1, 1, 1), (1, 1, 1), (1, 1, 1), (1, 1, 2)]
+
+
+def test_followed_within_over_copies(spark):
+    # Made-up events: two copies of a create, then a pay; two copies of an
+    # event that both starts and ends, then nothing.
+    data = [("o", "create", 1000, 1), ("o", "create", 1000, 1), ("o", "pay", 3000, 2),
+            ("p", "both", 1000, 3), ("p", "both", 1000, 3)]
+    d = spark.createDataFrame(data, "order_id string, kind string, ms long, id long")
+    start = F.col("kind").isin("create", "both")
+    end = F.col("kind").isin("pay", "both")
+    out = patterns.followed_within(d, "order_id", "ms", "id", start, end, 10000)
+    got = sorted(_rows(out, "order_id", "status", "event_ms"))
+    assert got == [("o", "matched", 3000), ("p", "matched", 1000), ("p", "timeout", 11000)]

@@ -130,11 +130,18 @@ def followed_within(
     when there is no next event or it comes at or after start + limit
     (``event_ms`` = start + limit). Any other next event ends the attempt with
     no row. Returns ``key``, ``start_id``, ``status``, ``start_ms``, ``event_ms``.
+
+    Exact copies are collapsed first: in a group of ``m`` copies the first
+    ``m - 1`` are followed by another copy at the same time (a match only when
+    the event also meets ``end_condition``), and the last one by the next
+    group.
     """
-    d = df.where(F.col(time_col).isNotNull())
-    d = d.withColumn("_start", F.coalesce(start_condition, F.lit(False))).withColumn(
-        "_end", F.coalesce(end_condition, F.lit(False))
+    d = df.where(F.col(time_col).isNotNull()).select(
+        key, time_col, id_col,
+        F.coalesce(start_condition, F.lit(False)).alias("_start"),
+        F.coalesce(end_condition, F.lit(False)).alias("_end"),
     )
+    d = collapse_copies(d, "_m")
     d = _with_halo(d, time_col, limit_ms, segment_ms)
     w = Window.partitionBy(key, "_seg").orderBy(time_col, id_col)
     d = d.withColumn("_next_t", F.lead(time_col, 1).over(w)).withColumn(
@@ -147,9 +154,13 @@ def followed_within(
     matched = F.col("_next_end") & (F.col("_next_t") < deadline)
     status = F.when(timed_out, F.lit("timeout")).when(matched, F.lit("matched"))
     event_ms = F.when(timed_out, deadline).when(matched, F.col("_next_t"))
-    return (
-        starts.withColumn("status", status)
-        .withColumn("event_ms", event_ms)
-        .where(F.col("status").isNotNull())
-        .select(key, F.col(id_col).alias("start_id"), "status", t.alias("start_ms"), "event_ms")
+    last_copy = starts.select(
+        key, F.col(id_col).alias("start_id"), status.alias("status"), t.alias("start_ms"),
+        event_ms.alias("event_ms"), F.lit(1).cast("long").alias("_copies"),
+    )
+    inner = starts.where((F.col("_m") > 1) & F.col("_end") & (F.lit(int(limit_ms)) > 0)).select(
+        key, F.col(id_col).alias("start_id"), F.lit("matched").alias("status"), t.alias("start_ms"),
+        t.alias("event_ms"), (F.col("_m") - 1).alias("_copies"),
     )
+    out = last_copy.where(F.col("status").isNotNull()).unionByName(inner)
+    return expand_copies(out)
