@@ -128,3 +128,23 @@ def test_over_range_stream(spark, data_root):
     b = _base(data_root)
     got = jobs.over_frame_counts_streamed(spark, b, rows=None).toPandas()
     assert_same_rows(got, sensors.range_frame_counts(spark, b).toPandas())
+
+
+def test_union_watermark_stream(spark, data_root):
+    b = _base(data_root)
+    raw = keyed_lines(spark, b)
+    parts = []
+    for port in (8888, 8889):
+        part = raw.where(F.col("port") == port)
+        parts.append(part.withColumn("_batch", slice_index(part, "arrival_ms", 2)))
+    both = _parse_any_port(parts[0].unionByName(parts[1]))
+    expected = lateness.union_watermark(both, "port", 8888, 8889, "ts_ms", "_batch", 1).select(
+        "line_id", "port", "key", "ts_ms", "watermark_ms")
+    got = jobs.union_watermarks_streamed(spark, b)
+    assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def _parse_any_port(raw):
+    from tidemark.sources.lines import keyed_events
+
+    return keyed_events(raw)

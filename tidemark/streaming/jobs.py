@@ -790,3 +790,41 @@ def over_frame_counts_streamed(spark: SparkSession, base_dir: str, rows: int | N
 
     return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "ts_ms",
                                     "over-frames", build, OverFrameCount.OUTPUT)
+
+
+def union_watermarks_streamed(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataFrame:
+    """Two socket ports streamed as separate inputs, each with its own
+    ascending watermark, then unioned; each line reports the query watermark
+    it meets, which Spark keeps at the smaller of the two inputs'."""
+    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.streaming.processors import WatermarkReporter
+
+    tuned(spark)
+    work = scratch_dir(spark, "union-watermark")
+    landing, out = f"{work}/landing", f"{work}/out"
+    schema = _landed_schema(KEYED_LINES)
+
+    def port_stream(port: int) -> DataFrame:
+        from tidemark.sources.lines import parse_keyed_line
+
+        s = landed_stream(spark, f"{landing}/port={port}", schema)
+        key, ts_ms, ok = parse_keyed_line(F.col("line"))
+        marker = F.col(EOI_COL)
+        ev = s.withColumn("key", key).withColumn("ts_ms", F.when(marker, F.lit(END_OF_TIME_MS)).otherwise(ts_ms))
+        ev = ev.where(ok | marker).withColumn("port", F.lit(port))
+        ev = ev.withColumn("_wt", watermark_time("ts_ms")).withWatermark("_wt", "1 millisecond").drop("_wt")
+        return ev.select("line_id", "port", "key", "ts_ms", EOI_COL)
+
+    table = keyed_lines(spark, base_dir).where(F.col("port").isin(8888, 8889))
+    for stage in (0, 1):
+        for port in (8888, 8889):
+            part = table.where(F.col("port") == port)
+            land_slices(part, f"{landing}/port={port}", "arrival_ms", 2, stage, stage,
+                        eoi_times=("arrival_ms",) if stage == 1 else (), eoi_gap_ms=0)
+        both = port_stream(8888).unionByName(port_stream(8889))
+        both = both.withColumn("bucket", F.pmod(F.hash("line_id"), F.lit(buckets)))
+        both = both.withColumnRenamed(EOI_COL, "end_of_input")
+        reported = both.groupBy("bucket").transformWithStateInPandas(
+            WatermarkReporter(), WatermarkReporter.OUTPUT, "Append", "EventTime")
+        run_to_end(append_to_folder(reported, out, f"{work}/checkpoint"))
+    return spark.read.schema(WatermarkReporter.OUTPUT).parquet(out)

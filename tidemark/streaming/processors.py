@@ -626,3 +626,26 @@ class OverFrameCount(OrderedRelease):
             seen += len(by_time[ts])
             out.extend((rid, key[0], ts, seen) for rid in by_time[ts])
         return out, (seen,)
+
+
+class WatermarkReporter(StatefulProcessor):
+    """Report the query watermark each row meets (null before the first
+    watermark). Keyed by any spreading key; with several inputs Spark's
+    global watermark is the minimum of the inputs' watermarks."""
+
+    OUTPUT = schema_of("line_id long, port int, key string, ts_ms long, watermark_ms long")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _real_rows(rows, ["line_id"])
+        if pdf.empty:
+            return
+        wm = timerValues.getCurrentWatermarkInMs()
+        out = pdf[["line_id", "port", "key", "ts_ms"]].copy()
+        out["watermark_ms"] = None if wm <= 0 else wm
+        yield out
+
+    def close(self) -> None:
+        pass
