@@ -3,9 +3,10 @@
 Running aggregates use ``keyed_prefix`` so a key's ordered rows are scanned in
 time segments on many tasks (see ``operators.scan``). The order always ends in
 a tie-breaker. Exact copies tie in that order, so they are first collapsed to
-one row per group with its size (``collapse_copies``), scanned weighted by
-that size, and expanded again (``expand_copies``): a group of copies holding
-a large share of the input never lands whole in one task.
+one row per group with its size (``collapse_copies``, a partial aggregate),
+scanned weighted by that size, and expanded again (``expand_copies``): a
+group of copies holding a large share of the input is reduced map-side and
+never sorted or buffered whole by one task.
 """
 
 from __future__ import annotations
@@ -41,20 +42,17 @@ def expand_copies(df: DataFrame, count_col: str = "_copies", index_col: str | No
     """Repeat each row ``count_col`` times (dropping that column); with
     ``index_col`` each copy gets its number 1..n.
 
-    Groups larger than ``chunk`` are cut into chunks that are spread over
-    tasks before they are expanded; smaller groups expand where they are.
+    Rows are generated lazily in chunks of at most ``chunk`` where the group's
+    row already is, so memory stays constant however large a group is, and
+    the input is evaluated once (no second branch, no extra shuffle).
     """
     n = F.col(count_col)
-    small = df.where(n <= chunk).withColumn("_chunk", F.lit(0).cast("long"))
-    big = df.where(n > chunk).withColumn(
+    chunks = df.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk))))
     )
-    big = big.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count_col])
-    parts = small.unionByName(big)
     lo = F.col("_chunk") * F.lit(chunk) + 1
     hi = F.least(F.col("_chunk") * F.lit(chunk) + F.lit(chunk), n)
-    out = parts.withColumn("_copy_no", F.explode(F.sequence(lo, hi))).drop("_chunk")
-    out = out.drop(count_col)
+    out = chunks.withColumn("_copy_no", F.explode(F.sequence(lo, hi))).drop("_chunk", count_col)
     return out.withColumnRenamed("_copy_no", index_col) if index_col else out.drop("_copy_no")
 
 
