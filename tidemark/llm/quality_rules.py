@@ -28,7 +28,7 @@ BLANK = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
 PASSAGE = 8
 #: Measure -> least distance between the median and the limit.
-MEASURES = {"symbols": 0.1, "capitals": 0.1, "exclamations": 0.2, "repeated_lines": 0.3, "repeated_words": 0.2, "digits": 0.3}
+MEASURES = {"symbols": 0.1, "capitals": 0.1, "repeated_lines": 0.3, "repeated_words": 0.2}
 SPREADS = 8
 LEAST_TEXTS = 50
 MOST_BROADCAST = 100_000
@@ -93,10 +93,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
     shares = {
         "symbols": F.col("_quality_symbols") / n,
         "capitals": count(r"\p{Lu}") / chars,
-        "exclamations": count("!") / n,
         "repeated_lines": F.col("_quality_dup_lines") / F.greatest(F.size("_quality_lines"), F.lit(1)),
         "repeated_words": F.col("_quality_repeated") / n,
-        "digits": count("0-9") / chars,
     }
     failed = (F.col("_quality_n") < 20) | (100 * F.col("_quality_repeated") > 30 * F.col("_quality_n"))
     found = F.struct(
@@ -128,26 +126,31 @@ def limits(measured: DataFrame) -> DataFrame:
     return found.select("_quality_lang", "_quality_source", F.struct(*[limit(m, d) for m, d in MEASURES.items()]).alias("_quality_limits"))
 
 
-def judged(docs: DataFrame) -> DataFrame:
-    """Add ``_quality`` and the verdict ``_quality_kept`` to each row of ``docs`` (text, lang, source)."""
-    checkpoint_root(docs.sparkSession)
-    measured = with_measures(docs)
-    found = limits(with_measures(docs.select("text", "lang", "source"))).checkpoint()
+def judged(measured: DataFrame, basis: DataFrame) -> DataFrame:
+    """Add the verdict ``_quality_kept`` to ``measured``, with limits from ``basis``."""
+    found = limits(basis).checkpoint()
     found = F.broadcast(found) if found.count() <= MOST_BROADCAST else found
     keyed = measured.withColumns({f"_quality_{name}": F.coalesce(name, F.lit("")) for name in ("lang", "source")})
     within = [F.col(f"_quality.{m}") <= F.col(f"_quality_limits.{m}") for m in MEASURES]
     usual = F.coalesce(F.forall(F.array(*within), lambda ok: ok), F.lit(True))
     joined = keyed.join(found, ["_quality_lang", "_quality_source"], "left")
-    return joined.select(*docs.columns, "_quality", (~F.col("_quality.base_failed") & usual).alias("_quality_kept"))
+    return joined.select(*measured.columns, (~F.col("_quality.base_failed") & usual).alias("_quality_kept"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules."""
-    return judged(docs).where("_quality_kept").select(*docs.columns)
+    """The rows of ``docs`` (text, lang, source) that pass all rules.
+
+    Measures twice, once for the limits and once for the rows, so that no text is stored or shuffled.
+    """
+    checkpoint_root(docs.sparkSession)
+    basis = with_measures(docs.select("text", "lang", "source")).drop("text")
+    return judged(with_measures(docs), basis).where("_quality_kept").select(*docs.columns)
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure every document and say whether it is kept."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    return judged(docs).select("doc_id", *[f"_quality.{c}" for c in counts], F.col("_quality_kept").alias("kept"))
+    checkpoint_root(spark)
+    measured = with_measures(docs).drop("text").checkpoint()
+    return judged(measured, measured).select("doc_id", *[f"_quality.{c}" for c in counts], F.col("_quality_kept").alias("kept"))
