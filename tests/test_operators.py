@@ -1,15 +1,17 @@
 """Operators on small hand-worked inputs, including odd rows.
 
 Times are given in seconds and converted to milliseconds; rows are listed in
-arrival order and ``seq`` records it. Inputs are made up for the tests.
+arrival order and ``seq`` records it.
 """
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.strings import jvm_split, scaled_string_hash, utf16_length
 from tidemark.operators import basic, gate, joins, lateness, patterns, running, text, timers, windows
+from tidemark.sources import lines, streams
 
 
 def _rows(df, *cols):
@@ -62,64 +64,74 @@ def test_running_max_keeps_null_only_keys_and_copies(spark):
     assert sorted(_rows(rm, "k", "mx"), key=str) == sorted([("n", None), ("n", None), ("c", 5.0), ("c", 5.0)], key=str)
 
 
-LOGINS = {
-    "user1": [(20, 1, True), (21, 2, True), (22, 3, True), (23, 4, False)],
-    "user2": [(24, 5, True), (25, 1, False), (26, 2, False), (27, 3, True), (28, 4, True), (29, 5, True)],
-    "user3": [(30, 1, False), (31, 2, True), (32, 3, True), (33, 4, True)],
-}
-
-
 def test_three_failed_logins(spark):
-    data = [(u, ip, t * 1000, fail, ip) for u, evs in LOGINS.items() for ip, t, fail in evs]
+    # ana's first two failures are cut off by a success, and her last one comes
+    # too late; bo's failures are listed out of order. All made up for the test.
+    ana = [(1, True), (3, True), (4, False), (5, True), (6, True), (9, True), (12, True)]
+    bo = [(15, True), (11, True), (13, True)]
+    data = [(u, 100 + t, t * 1000, fail, t) for u, events in (("ana", ana), ("bo", bo)) for t, fail in events]
     d = spark.createDataFrame(data, "user string, ip long, ms long, fail boolean, id long")
     fail = F.col("fail")
     m = patterns.consecutive_matches(d, "user", "ms", "id", [fail, fail, fail], 5000, ["ip", "ms", "id"],
                                      segment_ms=2000)
-    got = sorted(_rows(m, "step1_ip", "step2_ip", "step3_ip"))
-    assert got == [(20, 21, 22), (27, 28, 24), (28, 24, 29), (31, 32, 33)]
+    assert sorted(_rows(m, "step1_ip", "step2_ip", "step3_ip")) == [(105, 106, 109), (111, 113, 115)]
 
 
 def test_order_timeouts(spark):
     events = [
-        ("order1", "create", 1), ("order2", "create", 2), ("order3", "pay", 4),
-        ("order4", "create", 5), ("order4", "pay", 8),
-        ("order5", "create", 5), ("order5", "pay", 15),
-        ("order6", "create", 5), ("order6", "cancel", 6), ("order6", "pay", 7),
+        ("slow", "create", 20), ("slow", "pay", 31), ("quick", "create", 40), ("quick", "pay", 43),
+        ("unpaid", "create", 50), ("unknown", "pay", 52),
+        ("stopped", "create", 60), ("stopped", "cancel", 61), ("stopped", "pay", 62),
     ]
     data = [(o, k, t * 1000, i) for i, (o, k, t) in enumerate(events)]
     d = spark.createDataFrame(data, "order_id string, kind string, ms long, id long")
     out = patterns.followed_within(d, "order_id", "ms", "id", F.col("kind") == "create", F.col("kind") == "pay",
                                    10000, segment_ms=10000)
-    got = sorted(_rows(out, "order_id", "status", "event_ms"))
-    assert got == [("order1", "timeout", 11000), ("order2", "timeout", 12000),
-                   ("order4", "matched", 8000), ("order5", "timeout", 15000)]
+    assert sorted(_rows(out, "order_id", "status", "event_ms")) == [
+        ("quick", "matched", 43000), ("slow", "timeout", 30000), ("unpaid", "timeout", 60000)]
 
 
 def test_window_and_interval_joins(spark):
-    left = spark.createDataFrame([("a", 1, 2000), ("b", 1, 2000), ("b", 2, 5000)], "key string, lv long, lt long")
-    right = spark.createDataFrame(
-        [("a", 10, 1000), ("a", 20, 2000), ("a", 30, 3000), ("b", 53, 3000), ("b", 54, 4000),
-         ("b", 56, 6000), ("b", 57, 7000), ("b", 10, 8000)], "key string, rv long, rt long")
+    # Times lie on and next to the bounds of the 4 s windows and the 1 s interval.
+    left = spark.createDataFrame([("p", 1, 4100), ("p", 2, 9000), ("q", 3, 7999)], "key string, lv long, lt long")
+    right = spark.createDataFrame([("p", 7, 7900), ("p", 8, 8000), ("q", 9, 8000), ("q", 10, 4000)],
+                                  "key string, rv long, rt long")
     wj = joins.window_join(left, right, "key", "lt", "rt", 4000)
-    assert sorted(_rows(wj, "key", "lv", "rv")) == [
-        ("a", 1, 10), ("a", 1, 20), ("a", 1, 30), ("b", 1, 53), ("b", 2, 54), ("b", 2, 56), ("b", 2, 57)]
-    clicks = spark.createDataFrame([("1", 72000), ("2", 36000)], "key string, ct long")
-    looks = spark.createDataFrame([("1", 70000), ("1", 73000), ("1", 10000), ("1", 90000), ("2", 34000),
-                                   ("2", 35000), ("2", 37000)], "key string, lt long")
+    assert sorted(_rows(wj, "key", "lv", "rv")) == [("p", 1, 7), ("p", 2, 8), ("q", 3, 10)]
+    clicks = spark.createDataFrame([("m", 50500)], "key string, ct long")
+    looks = spark.createDataFrame([("m", 49499), ("m", 49500), ("m", 51500), ("m", 51501), ("n", 50500)],
+                                  "key string, lt long")
     ij = joins.interval_join(clicks, looks, "key", "ct", "lt", -1000, 1000)
-    assert sorted(_rows(ij, "key", "ct", "lt")) == [("1", 72000, 73000), ("2", 36000, 35000), ("2", 36000, 37000)]
+    assert sorted(_rows(ij, "key", "ct", "lt")) == [("m", 50500, 49500), ("m", 50500, 51500)]
 
 
 def test_fan_outs_and_unions(spark):
-    d = spark.createDataFrame([("white",), ("gray",), ("black",)], "c string")
-    assert sorted(r.c for r in basic.fan_out_by_value(d, "c", {"white": 1, "gray": 2}).collect()) == [
-        "gray", "gray", "white"]
-    left = spark.createDataFrame([("first", 8000), ("second", 16000)], "k string, n long")
-    right = spark.createDataFrame([("first", 24), ("second", 25)], "k string, n long")
+    d = spark.createDataFrame([("once",), ("never",), ("twice",)], "c string")
+    assert sorted(r.c for r in basic.fan_out_by_value(d, "c", {"once": 1, "twice": 2}).collect()) == [
+        "once", "twice", "twice"]
+    left = spark.createDataFrame([("u", 3), ("v", 4), ("w", 5)], "k string, n long")
+    right = spark.createDataFrame([("u", 61), ("x", 62)], "k string, n long")
     cols = [F.col("k"), F.col("n")]
-    assert basic.co_map(left, right, cols, cols).count() == 4
-    assert basic.co_flat_map(left, right, cols, cols, 2, 1).count() == 6
-    assert basic.union_tagged({"x": left, "y": left}).count() == 4
+    assert basic.co_map(left, right, cols, cols).count() == 5
+    assert basic.co_flat_map(left, right, cols, cols, 2, 1).count() == 8
+    assert basic.union_tagged({"x": left, "y": left}).count() == 6
+
+
+def test_numbers_with_a_line_end_do_not_parse(spark):
+    d = spark.createDataFrame([("k 12",), ("k 12\r",), ("k 12\n",)], "line string")
+    assert [r.ok for r in lines.parse_keyed_lines(d, tag_rejects=True).collect()] == [True, False, False]
+    for column in ("key", "ts_ms"):
+        with pytest.raises(Exception, match="unparseable keyed line"):
+            lines.parse_keyed_lines(d).select(column).collect()
+
+
+def test_a_table_in_a_folder_streams_all_its_files(spark, tmp_path):
+    rows = spark.range(90).selectExpr("id AS line_id", "id AS arrival_ms", "'a' AS line")
+    rows.repartition(3).write.parquet(f"{tmp_path}/text_lines.parquet")
+    query = streams.table_stream(spark, str(tmp_path), "text_lines").writeStream.format("memory").queryName("folder_lines")
+    query = query.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("folder_lines").count() == 90
 
 
 def test_jvm_split_and_lateral(spark):

@@ -26,7 +26,7 @@ def arrival_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     delay = F.when(F.col("ts_ms") > 0, F.col("arrival_ms") - F.col("ts_ms"))
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], 100)
     shares = [
-        (F.sum(F.when(delay > bound, 1).otherwise(0)) / F.count(delay)).alias(f"late_share_{bound // 1000}s")
+        F.try_divide(F.sum(F.when(delay > bound, 1).otherwise(0)), F.count(delay)).alias(f"late_share_{bound // 1000}s")
         for bound in DELAYS_MS
     ]
     out = d.groupBy("sensor_id").agg(

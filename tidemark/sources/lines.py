@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.strings import jvm_split, strip_one_trailing_cr, unquote_once
 
 # A base-10 integer with an optional sign, ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _matches(c: Column, pattern: str) -> Column:
@@ -105,16 +105,11 @@ def parse_keyed_lines(df: DataFrame, line_col: str = "line", tag_rejects: bool =
     ``ok = false`` and null ``key``/``ts_ms``.
     """
     key, ts_ms, ok = parse_keyed_line(F.col(line_col))
-    out = df.withColumn("key", key).withColumn("ts_ms", ts_ms).withColumn("ok", ok)
     if not tag_rejects:
-        out = out.withColumn(
-            "ok",
-            F.when(F.col("ok"), F.col("ok")).otherwise(
-                F.raise_error(F.concat(F.lit("unparseable keyed line: "), F.col(line_col)))
-                .cast("boolean")
-            ),
-        )
-    return out
+        # In every column, so that the check holds whichever of them is read.
+        reject = F.raise_error(F.concat(F.lit("unparseable keyed line: "), F.coalesce(line_col, F.lit("null"))))
+        key, ts_ms, ok = (F.when(ok, c).otherwise(reject.cast(t)) for c, t in ((key, "string"), (ts_ms, "bigint"), (ok, "boolean")))
+    return df.withColumns({"key": key, "ts_ms": ts_ms, "ok": ok})
 
 
 def keyed_events(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -48,13 +48,17 @@ def table_stream(
 ) -> DataFrame:
     """Stream of a stored table ``<base_dir>/<name>.parquet`` under its schema.
 
-    A file source needs a folder, so the table's folder is read with a glob
-    filter that selects the one dataset.
+    A table stored as a folder of files is streamed from that folder. A file
+    source can't name a single file, so a table stored as one file is picked
+    from its parent folder by a glob filter.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(base_dir, name)
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(stored).isDirectory():
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rsplit("/", 1)[0])
 
 

@@ -43,14 +43,14 @@ from tidemark.sources.tables import (
     topic_records,
 )
 
-DEFAULT_TIMEOUT_S = 900
-
 
 def run_to_end(
-    writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S, state_partitions: int | None = None
+    writer: DataStreamWriter, timeout_s: int | None = None, state_partitions: int | None = None
 ) -> None:
     """Run a stream over everything available now, then stop; raise on failure.
 
+    It takes as long as it takes, unless ``timeout_s`` sets a limit.
+
     A stateful query keeps the number of state partitions it starts with for
     the life of its checkpoint, and adaptive execution does not coalesce them.
     It starts with ``state_partitions`` (default: the cluster's total cores)
@@ -65,8 +65,9 @@ def run_to_end(
         query = writer.trigger(availableNow=True).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
