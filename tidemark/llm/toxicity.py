@@ -20,13 +20,14 @@ is 0. An empty table gives no rows. ``keep_civil`` keeps all columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 FEATURES, STEPS, THRESHOLD = 400, 400, 0.3
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -63,6 +64,12 @@ def is_held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 5_000, most_unlabelled: int = 10_000) -> tuple[dict[str, float], float]:
     """The weight of each feature, and the bias."""
+
+    @F.pandas_udf("array<string>")
+    def as_features(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(features(text)))
+
+    checkpoint_root(docs.sparkSession)
     known = labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if not prior:
@@ -71,23 +78,22 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 5_000, most_unla
     chosen = known.where("toxic = 1").select("doc_id", F.lit(True).alias("toxic")).orderBy(by_hash).limit(most_toxic)
     others = docs.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.lit(False).alias("toxic")).orderBy(by_hash).limit(most_unlabelled)
     # At most most_toxic + most_unlabelled ids.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.union(others)), "doc_id").select("text", "toxic").toPandas()
-    found = [features(text) for text in sample.pop("text")]
-    toxic = sample["toxic"].to_numpy()
-    if toxic.all() or not toxic.any():
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.union(others)), "doc_id")
+    sample = sample.select("toxic", as_features(F.col("text")).alias("own")).checkpoint()
+    n_toxic, n_other = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_toxic or not n_other:
         return {}, -np.inf
-    in_toxic, in_other = Counter(), Counter()
-    for own, confirmed in zip(found, toxic):
-        (in_toxic if confirmed else in_other).update(own)
-    n_toxic, n_other = toxic.sum(), (~toxic).sum()
-
-    def apart(feature: str) -> float:
-        """Standard errors between the shares of toxic and of other texts that have it."""
-        p, q = in_toxic[feature] / n_toxic, in_other[feature] / n_other
-        return abs(p - q) / np.sqrt((p + q + 2 / n_toxic) / n_toxic)
-
-    names = sorted(in_toxic, key=lambda name: (-apart(name), name))[:FEATURES]
-    table = np.array([[name in own for name in names] for own in found], dtype=np.float32)
+    counts = sample.select("toxic", F.explode("own").alias("name")).groupBy("name")
+    shares = counts.agg((F.count_if("toxic") / n_toxic).alias("p"), (F.count_if(~F.col("toxic")) / n_other).alias("q")).where("p > 0")
+    # Standard errors between the shares of toxic and of other texts that have the feature.
+    apart = F.abs(F.col("p") - F.col("q")) / F.sqrt((F.col("p") + F.col("q") + 2 / n_toxic) / n_toxic)
+    names = [row.name for row in shares.orderBy(apart.desc(), "name").limit(FEATURES).collect()]
+    found = sample.select("toxic", F.array_intersect("own", F.array(*map(F.lit, names))).alias("own")).collect()
+    place = {name: i for i, name in enumerate(names)}
+    table = np.zeros((len(found), len(names)), dtype=np.float32)
+    for i, row in enumerate(found):
+        table[i, [place[name] for name in row.own]] = 1
+    toxic = np.array([row.toxic for row in found])
     *weights, bias = fit_positive_unlabelled(table[toxic], table[~toxic], min(prior, 0.9)).tolist()
     return dict(zip(names, weights)), bias
 
