@@ -11,10 +11,12 @@ Jaccard similarity of 0.75 or more.
 3. In each bucket every node is compared with the smallest one. The signatures
    sort out unlikely pairs; the full sets decide the others.
 4. Connected components come from alternating large-star and small-star steps.
-5. Only buckets that still hold several components can hide a link. Their pairs
-   across components are compared in the same way, and the components are final.
+5. Only buckets that still hold several components can hide a link. Two of their
+   nodes are compared if the rarest shingle they share leaves enough others after
+   it in both sets to reach 0.75 (prefix filtering). Then the components are final.
 
-So a bucket full of near copies takes one comparison a row, not one a pair.
+So a bucket full of near copies takes one comparison a row, not one a pair, and
+texts that differ too much from their bucket are told apart by their rare shingles.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.
 Documents without words, and null texts, have an empty set and are linked with
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root, scratch_dir
@@ -129,6 +131,43 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= 75 * (F.size("own") + F.size("first") - shared)).select("a", "b").distinct().checkpoint()
 
 
+def size_class(size: Column) -> Column:
+    """Number of the class of similar sizes (within 5%) that a set size belongs to."""
+    return F.floor(F.log(size) / F.log(F.lit(1.05)))
+
+
+def across_components(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that may be linked, from ``members`` (node, component) of different components.
+
+    Shingles are ranked from common to rare, so a shingle's rank in a set is the
+    number of shingles left from it on. Sets of n and k shingles with a similarity
+    of 0.75 share at least 3/7 of n + k, hence the rarest one they share has at
+    least that rank in both. Only such shingles are joined, by classes of set size.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    found = texts.join(small(members), "node").select("component", "node", "text")
+    sets = found.mapInArrow(with_sets, "a long, b long, own array<long>").checkpoint()
+    rows = sets.select(F.col("a").alias("component"), F.col("b").alias("node"), F.size("own").alias("n"), F.explode("own").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    ranked = rows.join(common.where("low < high").select("shingle", "times"), "shingle").withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("times"), "shingle"))
+    )
+    sizes = F.sequence(size_class(0.75 * F.col("n")), size_class(7 * F.col("rank") / 3 - F.col("n")))
+    prefix = ranked.where("4 * rank >= 3 * n").withColumn("other_size", F.explode(sizes)).withColumn("size", size_class(F.col("n")))
+    prefix = prefix.select("shingle", "size", "other_size", "node", "component", "n", "rank").checkpoint()
+    other = prefix.select(
+        "shingle",
+        F.col("size").alias("other_size"),
+        F.col("other_size").alias("size"),
+        F.col("node").alias("b"),
+        F.col("component").alias("other"),
+        F.col("n").alias("k"),
+        F.col("rank").alias("other_rank"),
+    )
+    enough = "node < b AND component <> other AND 7 * least(rank, other_rank) >= 3 * (n + k)"
+    return prefix.join(other, ["shingle", "size", "other_size"]).where(enough).select(F.col("node").alias("a"), "b").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of the edges (a, b) reaches, as (node, component)."""
 
@@ -175,9 +214,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Buckets with more than one component left: compare across components.
     labelled = shared.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = labelled.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
-    other = open_.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-    across = open_.join(other, "bucket").where("node < b AND component <> other").select(F.col("node").alias("a"), "b").distinct()
+    members = labelled.join(mixed.select("bucket"), "bucket", "left_semi").select("node", "component").distinct().checkpoint()
+    across = across_components(members, docs)
     more = confirmed(across.join(stars, ["a", "b"], "left_anti"), nodes, docs)
     found = components(edges.union(more)).checkpoint()
 
