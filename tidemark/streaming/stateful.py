@@ -95,22 +95,27 @@ class RunningStats(StatefulProcessor):
         cnt, mx, last, timer = (0, None, None, None)
         if self.stats.exists():
             cnt, mx, last, timer = self.stats.get()
-        seen = False
+        parts = []
         for pdf in rows:
             if MARKER_COL in pdf.columns:
                 pdf = pdf[~pdf[MARKER_COL].fillna(False).astype(bool)]
-            if pdf.empty:
-                continue
-            seen = True
-            cnt += len(pdf)
-            temps = pdf["temperature"].dropna()
-            if len(temps):
-                top = float(temps.max())
-                mx = top if mx is None or pd.isna(mx) else max(mx, top)
-            t = int(pdf[self.time_col].max())
-            last = t if last is None else max(last, t)
-        if not seen:
+            parts.append(pdf[[self.time_col, "temperature"]])
+        read = pd.concat(parts).sort_values(self.time_col, kind="stable") if parts else pd.DataFrame()
+        if read.empty:
             return
+        # A timer that is due before the next row fires first.
+        due = timer
+        idle = []
+        for t, temperature in zip(read[self.time_col].astype("int64"), read["temperature"].astype(float)):
+            if due is not None and t > due:
+                idle.append({"sensor_id": key[0], "kind": "idle", "at_ms": int(due), "cnt": cnt, "max_temperature": mx})
+            cnt += 1
+            if not pd.isna(temperature):
+                mx = temperature if mx is None or pd.isna(mx) else max(mx, temperature)
+            last = int(t) if last is None else max(last, int(t))
+            due = last + self.idle_ms
+        if idle:
+            yield pd.DataFrame(idle)
         if timer is not None:
             self.handle.deleteTimer(int(timer))
         timer = int(last) + self.idle_ms
