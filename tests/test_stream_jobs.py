@@ -13,7 +13,7 @@ from helpers import assert_same_rows
 from tidemark.operators import lateness
 from tidemark.plans import keyed, sensors, text
 from tidemark.sources.streams import slice_index
-from tidemark.sources.tables import keyed_lines, sensor_readings
+from tidemark.sources.tables import SCHEMAS, keyed_lines, sensor_readings
 from tidemark.streaming import jobs
 
 
@@ -148,3 +148,8 @@ def _parse_any_port(raw):
     from tidemark.sources.lines import keyed_events
 
     return keyed_events(raw)
+
+
+def test_an_empty_table_is_appended_as_no_rows(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["sensor_readings"]).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    assert jobs.readings_appended(spark, str(tmp_path)).count() == 0

@@ -125,8 +125,11 @@ def land_slices(
 
 def slice_index(df: DataFrame, order_col: str, slices: int) -> Column:
     """Slice number of each row when ``order_col`` is cut into ``slices``
-    equal-width ranges between its minimum and maximum (a scalar aggregate)."""
+    equal-width ranges between its minimum and maximum (a scalar aggregate).
+    A table without any value of ``order_col`` is one slice."""
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return F.lit(0)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     width = max(1, (hi - lo) // slices + 1)
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
