@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_over
-from tidemark.plans import events, keyed, landed, quality, sensors, text
-from tidemark.streaming import jobs
+from tidemark.plans import events, keyed, landed, outputs, quality, reviews, sensors, text, visits
+from tidemark.streaming import jobs, lateness, topics
 
 BATCH_CASES = [
     (sensors.running_max_per_reading, sensors.RUNNING_MAX_PER_READING_SQL),
@@ -72,6 +72,18 @@ BATCH_CASES = [
     (events.top_two_amounts, events.TOP_TWO_AMOUNTS_SQL),
     (events.topic_readings, events.TOPIC_READINGS_SQL),
     (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
+    (visits.action_visits, visits.ACTION_VISITS_SQL),
+    (visits.clicks_with_last_lookup, visits.CLICKS_WITH_LAST_LOOKUP_SQL),
+    (reviews.suspected_breakins, reviews.SUSPECTED_BREAKINS_SQL),
+    (reviews.payments_to_review, reviews.PAYMENTS_TO_REVIEW_SQL),
+    (outputs.hourly_temperatures, outputs.HOURLY_TEMPERATURES_SQL),
+    (outputs.readings_and_alerts, sensors.BELOW_ZERO_ROUTES_SQL),
+    (outputs.window_counts_and_late_lines, keyed.WINDOW_COUNTS_WITH_LATE_LINES_SQL),
+    (outputs.paid_and_timed_out_orders, events.ORDER_PAYMENT_OUTCOMES_SQL),
+    (outputs.sensor_selections, landed.ROUTED_SENSOR_SELECTIONS_SQL),
+    (topics.records_for_group, topics.RECORDS_FOR_GROUP_SQL),
+    (topics.frost_alerts_sent, topics.FROST_ALERTS_SENT_SQL),
+    (topics.lines_sent, text.KEYLESS_RECORDS_SQL),
 ]
 
 STREAM_CASES = [
@@ -83,6 +95,7 @@ STREAM_CASES = [
     (jobs.window_means_appended, sensors.MEAN_PER_WINDOW_TIMESTAMPS_SQL),
     (jobs.validated_readings_ingested, landed.VALIDATED_READINGS_SQL),
     (jobs.topic_readings_resumable, events.TOPIC_READINGS_SQL),
+    (lateness.late_readings_routed, lateness.LATE_READINGS_ROUTED_SQL),
 ]
 
 

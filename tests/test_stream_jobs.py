@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from tidemark.operators import lateness
 from tidemark.plans import keyed, sensors, text
-from tidemark.sources.streams import slice_index
+from tidemark.sources.streams import slice_ranges
 from tidemark.sources.tables import SCHEMAS, keyed_lines, sensor_readings
 from tidemark.streaming import jobs
 
@@ -39,7 +39,7 @@ def test_mean_per_sensor_stream(spark, data_root):
 def test_window_counts_and_late_stream(spark, data_root):
     b = _base(data_root)
     d = sensor_readings(spark, b)
-    d = d.withColumn("_batch", slice_index(d, "arrival_ms", 2))
+    d = d.withColumn("_batch", F.when(slice_ranges(d, "arrival_ms", 2)[0], 0).otherwise(1))
     expected = lateness.window_counts_with_late_rows(
         d.select("reading_id", "sensor_id", "ts_ms", "_batch"), "sensor_id", "ts_ms", "_batch", "reading_id", 5000, 10000
     ).select("kind", "sensor_id", "window_start_ms", "cnt", "reading_id")
@@ -49,7 +49,7 @@ def test_window_counts_and_late_stream(spark, data_root):
 
 def _keyed_events_by_batch(spark, b):
     raw = keyed_lines(spark, b)
-    raw = raw.withColumn("_batch", slice_index(raw, "arrival_ms", 2))
+    raw = raw.withColumn("_batch", F.when(slice_ranges(raw, "arrival_ms", 2)[0], 0).otherwise(1))
     return _parse(raw)
 
 
@@ -136,7 +136,7 @@ def test_union_watermark_stream(spark, data_root):
     parts = []
     for port in (8888, 8889):
         part = raw.where(F.col("port") == port)
-        parts.append(part.withColumn("_batch", slice_index(part, "arrival_ms", 2)))
+        parts.append(part.withColumn("_batch", F.when(slice_ranges(part, "arrival_ms", 2)[0], 0).otherwise(1)))
     both = _parse_any_port(parts[0].unionByName(parts[1]))
     expected = lateness.union_watermark(both, "port", 8888, 8889, "ts_ms", "_batch", 1).select(
         "line_id", "port", "key", "ts_ms", "watermark_ms")

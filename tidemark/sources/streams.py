@@ -3,10 +3,10 @@ append-only folders and keyed upsert tables.
 
 * ``table_stream`` reads a stored table as a file stream with its declared
   schema, in bounded micro-batches.
-* ``land_slices`` re-lays a stored table out as arrival-ordered files so a
-  stream job can replay it slice by slice (backfill), optionally ending with
-  an end-of-input marker that advances the watermark past every window, as
-  the end of a finite input does.
+* ``slice_ranges`` and ``land_rows`` re-lay a stored table out in slices of
+  arrival time, so a stream job can replay it slice by slice (backfill);
+  ``land_end_marker`` then advances the watermark past every window, as the
+  end of a finite input does.
 * ``message_log_stream`` / ``write_message_log`` use Spark's Kafka source and
   sink (the connector jar must be on the classpath).
 * ``UpsertTable`` keeps a table keyed by some columns current from a stream of
@@ -32,6 +32,9 @@ MARKER_COL = "end_of_input"
 # Latest event time a watermark column can hold (milliseconds, year ~287,000),
 # used to time end-of-input markers and to clamp absurd event times.
 END_OF_TIME_MS = 9_000_000_000_000_000
+# Most files of a stored table, and about the most rows of a replayed one, in a micro-batch.
+FILES_PER_BATCH = 64
+ROWS_PER_SLICE = 20_000_000
 
 
 def watermark_time(ms_col: str) -> Column:
@@ -44,7 +47,7 @@ def table_stream(
     spark: SparkSession,
     base_dir: str,
     name: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream of a stored table ``<base_dir>/<name>.parquet`` under its schema.
 
@@ -62,77 +65,48 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rsplit("/", 1)[0])
 
 
-def landed_stream(
-    spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None = 1
-) -> DataFrame:
-    """Stream of the files under ``landing_dir`` (as written by ``land_slices``)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing_dir)
-
-
-def land_slices(
-    df: DataFrame,
-    landing_dir: str,
-    order_col: str,
-    slices: int,
-    first: int = 0,
-    last: int | None = None,
-    eoi_times: Sequence[str] = (),
-    eoi_gap_ms: int = 0,
-    ordered: bool = True,
-) -> None:
-    """Write slices ``first..last`` of ``df`` (cut into ``slices`` ranges of
-    ``order_col``) as separate files under ``landing_dir``.
-
-    Slice ``i`` holds the rows whose ``order_col`` falls in the ``i``-th of
-    ``slices`` equal-width ranges between the column's minimum and maximum.
-    A file stream takes files in modification-time order, so with ``ordered``
-    each slice is written by its own job; otherwise one job writes one file
-    per slice. With ``eoi_times`` (use it after the last slice), a one-row
-    marker whose listed time columns lie ``eoi_gap_ms`` past the data's maxima
-    is landed; every data row carries ``_end_of_input = false`` and the
-    marker ``true``.
+def landed_stream(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
+    """Stream of the files under ``landing_dir``; all that are new form one micro-batch."""
+    return spark.readStream.schema(schema).parquet(landing_dir)
+
+
+def slice_ranges(
+    df: DataFrame, order_col: str, least: int, rows_per_slice: int = ROWS_PER_SLICE
+) -> list[Column]:
+    """Conditions that cut ``df`` into ranges of equal width of ``order_col``.
+
+    There are at least ``least`` ranges, and more for a large table, so that a
+    slice holds about ``rows_per_slice`` rows. Each condition compares the plain
+    column with constants, so a scan skips the row groups of other slices. Rows
+    without a value belong to the first slice.
     """
-    last = slices - 1 if last is None else last
-    tagged = df.withColumn(EOI_COL, F.lit(False)).withColumn("_slice", slice_index(df, order_col, slices))
-    if ordered:
-        for i in range(first, last + 1):
-            (
-                tagged.where(F.col("_slice") == i)
-                .drop("_slice")
-                .coalesce(1)
-                .write.mode("append")
-                .parquet(landing_dir)
-            )
-    else:
-        part = tagged.where(F.col("_slice").between(first, last))
-        (
-            part.repartition(F.col("_slice"))
-            .write.mode("append")
-            .partitionBy("_slice")
-            .parquet(landing_dir)
-        )
-    if eoi_times:
-        maxima = df.agg(*[F.max(c).alias(c) for c in eoi_times])
-        marker = df.limit(0).unionByName(
-            maxima.select(*[(F.col(c) + F.lit(int(eoi_gap_ms))).alias(c) for c in eoi_times]),
-            allowMissingColumns=True,
-        )
-        marker.withColumn(EOI_COL, F.lit(True)).coalesce(1).write.mode("append").parquet(landing_dir)
-
-
-def slice_index(df: DataFrame, order_col: str, slices: int) -> Column:
-    """Slice number of each row when ``order_col`` is cut into ``slices``
-    equal-width ranges between its minimum and maximum (a scalar aggregate).
-    A table without any value of ``order_col`` is one slice."""
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        return F.lit(0)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // slices + 1)
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
+    found = df.agg(
+        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("rows")
+    ).first()
+    slices = max(least, -(-found["rows"] // rows_per_slice))
+    lo, hi = int(found["lo"] or 0), int(found["hi"] or 0)
+    width = (hi - lo) // slices + 1
+    col = F.col(order_col)
+    ranges = []
+    for i in range(slices):
+        inside = F.lit(True) if i == slices - 1 else col < lo + (i + 1) * width
+        ranges.append(inside & (col >= lo + i * width) if i else inside | col.isNull())
+    return ranges
+
+
+def land_rows(df: DataFrame, landing_dir: str) -> None:
+    """Add rows to a landing folder, written by as many tasks as read them."""
+    df.withColumn(EOI_COL, F.lit(False)).write.mode("append").parquet(landing_dir)
+
+
+def land_end_marker(df: DataFrame, landing_dir: str, times: Sequence[str], gap_ms: int = 0) -> None:
+    """Add the end-of-input marker: one row whose ``times`` lie ``gap_ms`` past those of ``df``.
+
+    Land it only after a stream has read all data, or the data would be late.
+    """
+    maxima = df.agg(*[(F.max(c) + F.lit(int(gap_ms))).alias(c) for c in times])
+    marker = df.limit(0).unionByName(maxima, allowMissingColumns=True)
+    marker.withColumn(EOI_COL, F.lit(True)).coalesce(1).write.mode("append").parquet(landing_dir)
 
 
 def without_marker(df: DataFrame) -> DataFrame:

@@ -93,6 +93,15 @@ TOPIC_RECORDS = T.StructType(
     ]
 )
 
+OFFSET_COMMITS = T.StructType([
+    T.StructField("commit_id", T.LongType()),
+    T.StructField("group_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("next_offset", T.LongType()),
+    T.StructField("commit_ms", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "sensor_readings": SENSOR_READINGS,
     "reading_lines": READING_LINES,
@@ -103,6 +112,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_events": ORDER_EVENTS,
     "page_actions": PAGE_ACTIONS,
     "topic_records": TOPIC_RECORDS,
+    "offset_commits": OFFSET_COMMITS,
 }
 
 
@@ -149,3 +159,7 @@ def page_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
+
+
+def offset_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "offset_commits")

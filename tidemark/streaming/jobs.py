@@ -2,8 +2,8 @@
 
 Every job writes its output and checkpoint below a folder of its own in the
 shared ``spark.checkpoint.dir``. Jobs that replay a stored table land it as
-arrival-ordered slices (``sources.streams.land_slices``) and run the stream
-once per landing stage with ``availableNow``; each run after the first
+arrival-ordered slices (``replay``) and run the stream
+once per slice with ``availableNow``; each run after the first
 restarts from the checkpoint, which is how a stopped job resumes. File
 sources and sinks record progress in the checkpoint, so a restart neither
 loses nor repeats input.
@@ -28,16 +28,17 @@ from tidemark.sources.streams import (
     END_OF_TIME_MS,
     EOI_COL,
     UpsertTable,
-    land_slices,
+    land_end_marker,
+    land_rows,
     landed_stream,
+    slice_ranges,
     table_stream,
     watermark_time,
     without_marker,
 )
 from tidemark.sources.tables import (
-    READING_LINES,
     SENSOR_READINGS,
-    TOPIC_RECORDS,
+    page_actions,
     reading_lines,
     sensor_readings,
     topic_records,
@@ -78,37 +79,34 @@ def _landed_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(EOI_COL, T.BooleanType())])
 
 
-def replay_in_stages(
+def replay(
     table: DataFrame,
-    schema: T.StructType,
-    work_dir: str,
     order_col: str,
     run_job: Callable[[DataFrame], DataStreamWriter],
     slices: int = 2,
-    stages: Sequence[int] = (1, 2),
     eoi_times: Sequence[str] = (),
     eoi_gap_ms: int = 0,
-    ordered: bool = True,
 ) -> None:
-    """Land ``table`` slice by slice and run the job after each landing stage.
+    """Replay ``table`` through a stream job in slices of ``order_col``.
 
-    ``stages`` lists how many slices have landed when each run starts; every
-    run after the first resumes from the job's checkpoint. Jobs whose result
-    does not depend on the order of files pass ``ordered=False``, which lands
-    a stage's slices in one write.
+    Each slice is landed and then run as one micro-batch by a new start of the
+    job, which resumes from its checkpoint. So the order of the slices doesn't
+    depend on file times. With ``eoi_times``, a last run reads an end-of-input
+    marker. The landed copy is deleted once the job has read it.
     """
     spark = table.sparkSession
-    landing = f"{work_dir}/landing"
-    landed = 0
-    for i, upto in enumerate(stages):
-        last_stage = i == len(stages) - 1
-        land_slices(
-            table, landing, order_col, slices, landed, upto - 1,
-            eoi_times=eoi_times if last_stage else (), eoi_gap_ms=eoi_gap_ms, ordered=ordered,
-        )
-        landed = upto
-        stream = landed_stream(spark, landing, _landed_schema(schema))
-        run_to_end(run_job(stream))
+    landing = scratch_dir(spark, "landing")
+    schema = _landed_schema(table.schema)
+    try:
+        for inside in slice_ranges(table, order_col, slices):
+            land_rows(table.where(inside), landing)
+            run_to_end(run_job(landed_stream(spark, landing, schema)))
+        if eoi_times:
+            land_end_marker(table, landing, eoi_times, eoi_gap_ms)
+            run_to_end(run_job(landed_stream(spark, landing, schema)))
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(landing)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
 # ------------------------------------------------------------------ counts
@@ -141,10 +139,9 @@ def count_per_sensor_resumed(spark: SparkSession, base_dir: str) -> DataFrame:
     tuned(spark)
     work = scratch_dir(spark, "sensor-counts-resumed")
     table = UpsertTable(f"{work}/table", ["sensor_id"])
-    replay_in_stages(
-        sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms",
+    replay(sensor_readings(spark, base_dir), "arrival_ms",
         lambda s: upsert_counts(s, "sensor_id", table, f"{work}/checkpoint"),
-        slices=4, stages=(1, 3, 4), ordered=False,
+        slices=4,
     )
     return table.current(spark).select("sensor_id", F.col("cnt").cast("long"))
 
@@ -165,10 +162,8 @@ def readings_appended(spark: SparkSession, base_dir: str) -> DataFrame:
     tuned(spark)
     work = scratch_dir(spark, "readings-append")
     out = f"{work}/out"
-    replay_in_stages(
-        sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms",
-        lambda s: append_to_folder(s, out, f"{work}/checkpoint"), ordered=False,
-    )
+    replay(sensor_readings(spark, base_dir), "arrival_ms",
+        lambda s: append_to_folder(s, out, f"{work}/checkpoint"))
     return spark.read.schema(SENSOR_READINGS).parquet(out)
 
 
@@ -182,8 +177,8 @@ def readings_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
         with_time = stream.withColumn("event_time", F.timestamp_millis("ts_ms"))
         return append_to_folder(with_time, out, f"{work}/checkpoint")
 
-    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job,
-                     slices=4, stages=(4,), ordered=False)
+    replay(sensor_readings(spark, base_dir), "arrival_ms", job,
+                     slices=4)
     schema = T.StructType(list(SENSOR_READINGS.fields) + [T.StructField("event_time", T.TimestampType())])
     return spark.read.schema(schema).parquet(out)
 
@@ -232,8 +227,8 @@ def window_means_appended(spark: SparkSession, base_dir: str) -> DataFrame:
             .option("path", out).option("checkpointLocation", f"{work}/checkpoint")
         )
 
-    replay_in_stages(
-        sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job,
+    replay(
+        sensor_readings(spark, base_dir).select("sensor_id", "arrival_ms", "temperature"), "arrival_ms", job,
         eoi_times=("arrival_ms",), eoi_gap_ms=10_001,
     )
     return spark.read.schema(
@@ -270,12 +265,9 @@ def validated_readings_ingested(spark: SparkSession, base_dir: str) -> DataFrame
     tuned(spark)
     work = scratch_dir(spark, "csv-ingest")
     valid, quarantine = f"{work}/readings", f"{work}/quarantine"
-    replay_in_stages(
-        reading_lines(spark, base_dir), READING_LINES, work, "line_id",
+    replay(reading_lines(spark, base_dir), "line_id",
         lambda s: without_marker(s).writeStream.foreachBatch(split_valid_and_quarantine(valid, quarantine))
-        .option("checkpointLocation", f"{work}/checkpoint"),
-        ordered=False,
-    )
+        .option("checkpointLocation", f"{work}/checkpoint"))
     return spark.read.schema(
         "line_id long, file_name string, sensor_id string, ts_ms long, temperature double"
     ).parquet(f"{valid}/batch=*")
@@ -296,7 +288,8 @@ def topic_readings_resumable(spark: SparkSession, base_dir: str) -> DataFrame:
         ).select("partition", "offset", "sensor_id", "ts_ms", "temperature", "broker_ms", "ok")
         return append_to_folder(parsed, out, f"{work}/checkpoint")
 
-    replay_in_stages(topic_records(spark, base_dir), TOPIC_RECORDS, work, "broker_ms", job, ordered=False)
+    readings = topic_records(spark, base_dir).where(F.col("topic") == "sensor-readings")
+    replay(readings, "broker_ms", job)
     return spark.read.schema(
         "partition int, offset long, sensor_id string, ts_ms long, temperature double, broker_ms long, ok boolean"
     ).parquet(out)
@@ -324,7 +317,7 @@ def _processor_job(
 
 
 def _append_processor_output(
-    spark: SparkSession, base_dir: str, table: DataFrame, schema: T.StructType, order_col: str,
+    spark: SparkSession, base_dir: str, table: DataFrame, order_col: str,
     purpose: str, build: Callable[[DataFrame], DataFrame], output_schema: T.StructType,
     eoi_gap_ms: int = 86_400_000,
 ) -> DataFrame:
@@ -338,7 +331,7 @@ def _append_processor_output(
             .option("path", out).option("checkpointLocation", f"{work}/checkpoint")
         )
 
-    replay_in_stages(table, schema, work, order_col, job, eoi_times=(order_col,), eoi_gap_ms=eoi_gap_ms)
+    replay(table, order_col, job, eoi_times=(order_col,), eoi_gap_ms=eoi_gap_ms)
     return spark.read.schema(output_schema).parquet(out)
 
 
@@ -355,7 +348,7 @@ def rising_alerts_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 1
         )
 
     return _append_processor_output(
-        spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "arrival_ms",
+        spark, base_dir, sensor_readings(spark, base_dir), "arrival_ms",
         "rising-alerts", build, RisingAlert.OUTPUT,
     )
 
@@ -371,7 +364,7 @@ def periodic_counts_streamed(spark: SparkSession, base_dir: str, delay_ms: int =
         )
 
     return _append_processor_output(
-        spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "arrival_ms",
+        spark, base_dir, sensor_readings(spark, base_dir), "arrival_ms",
         "periodic-counts", build, PeriodicCount.OUTPUT,
     )
 
@@ -379,7 +372,7 @@ def periodic_counts_streamed(spark: SparkSession, base_dir: str, delay_ms: int =
 def failed_login_triples_streamed(spark: SparkSession, base_dir: str, limit_ms: int = 5000) -> DataFrame:
     """Whole job: login events streamed (restarted midway, partial matches kept
     in state), three consecutive failures within 5 s appended as alerts."""
-    from tidemark.sources.tables import LOGIN_EVENTS, login_events
+    from tidemark.sources.tables import login_events
     from tidemark.streaming.processors import FailedLoginRuns
 
     def build(stream: DataFrame) -> DataFrame:
@@ -389,7 +382,7 @@ def failed_login_triples_streamed(spark: SparkSession, base_dir: str, limit_ms:
         )
 
     return _append_processor_output(
-        spark, base_dir, login_events(spark, base_dir), LOGIN_EVENTS, "event_ms",
+        spark, base_dir, login_events(spark, base_dir), "event_ms",
         "failed-logins", build, FailedLoginRuns.OUTPUT,
     )
 
@@ -415,7 +408,7 @@ def order_outcomes_streamed(spark: SparkSession, base_dir: str, limit_ms: int =
     """Whole job: order events streamed; paid orders go to the main folder and
     timed-out creates to a separate timeout folder, each timeout emitted once
     event time passes create + 10 s."""
-    from tidemark.sources.tables import ORDER_EVENTS, order_events
+    from tidemark.sources.tables import order_events
     from tidemark.streaming.processors import PaymentTimeout
 
     tuned(spark)
@@ -431,7 +424,7 @@ def order_outcomes_streamed(spark: SparkSession, base_dir: str, limit_ms: int =
             "checkpointLocation", f"{work}/checkpoint"
         )
 
-    replay_in_stages(order_events(spark, base_dir), ORDER_EVENTS, work, "order_ms", job,
+    replay(order_events(spark, base_dir), "order_ms", job,
                      eoi_times=("order_ms",), eoi_gap_ms=86_400_000)
     cols = "order_id string, create_event_id long, create_ms long, event_ms long"
     paid = spark.read.schema(cols).parquet(f"{folders['paid']}/batch=*").withColumn("status", F.lit("paid"))
@@ -455,7 +448,7 @@ def running_max_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
                               ["reading_id", "sensor_id", "ts_ms", "temperature", "arrival_ms"])
 
     return _append_processor_output(
-        spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "arrival_ms",
+        spark, base_dir, sensor_readings(spark, base_dir), "arrival_ms",
         "running-max", build, T.StructType.fromDDL(ddl), eoi_gap_ms=0,
     )
 
@@ -487,7 +480,7 @@ def window_counts_and_late_streamed(spark: SparkSession, base_dir: str) -> DataF
         return out.writeStream.foreachBatch(route_writer("kind", folders)).option(
             "checkpointLocation", f"{work}/checkpoint")
 
-    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job,
+    replay(sensor_readings(spark, base_dir), "arrival_ms", job,
                      eoi_times=("ts_ms",), eoi_gap_ms=86_400_000)
     cols = "key string, window_start_ms long, cnt long, row_id long"
     counts = spark.read.schema(cols).parquet(f"{folders['count']}/batch=*").withColumn("kind", F.lit("count"))
@@ -511,14 +504,14 @@ def closed_window_counts_streamed(spark: SparkSession, base_dir: str) -> DataFra
     """Whole job: socket lines streamed, parsed, 10 s event-time window counts
     under a 5 s watermark appended once per window as it closes; late lines
     dropped; restarted midway."""
-    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.sources.tables import keyed_lines
 
     def build(stream: DataFrame) -> DataFrame:
         out = _window_counter(_keyed_line_events(stream), "key", "ts_ms", "line_id", 5000, 10000, emit_late=False)
         return out.select("key", "window_start_ms", (F.col("window_start_ms") + 10000).alias("window_end_ms"), "cnt")
 
     schema = T.StructType.fromDDL("key string, window_start_ms long, window_end_ms long, cnt long")
-    return _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), KEYED_LINES, "arrival_ms",
+    return _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), "arrival_ms",
                                     "closed-windows", build, schema, eoi_gap_ms=86_400_000)
 
 
@@ -526,7 +519,7 @@ def lateness_emissions_upserted(spark: SparkSession, base_dir: str) -> DataFrame
     """Whole job: 5 s window counts under a 5 s watermark with 5 s allowed
     lateness; every on-time result and late correction is merged into a table
     keyed by (key, window_start_ms); restarted midway."""
-    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.sources.tables import keyed_lines
 
     tuned(spark)
     work = scratch_dir(spark, "lateness-upsert")
@@ -540,7 +533,7 @@ def lateness_emissions_upserted(spark: SparkSession, base_dir: str) -> DataFrame
         out = _window_counter(_keyed_line_events(stream), "key", "ts_ms", "line_id", 5000, 5000, lateness_ms=5000)
         return out.writeStream.foreachBatch(merge).option("checkpointLocation", f"{work}/checkpoint")
 
-    replay_in_stages(keyed_lines(spark, base_dir), KEYED_LINES, work, "arrival_ms", job,
+    replay(keyed_lines(spark, base_dir), "arrival_ms", job,
                      eoi_times=("arrival_ms",), eoi_gap_ms=86_400_000)
     return table.current(spark).select("key", "window_start_ms", F.col("cnt").cast("long"))
 
@@ -551,7 +544,7 @@ def word_counts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
     appended to a folder. The end-of-input marker becomes one null word in a
     window past all others, which never closes and so is never written."""
     from tidemark.functions.strings import ASCII_WHITESPACE, jvm_split
-    from tidemark.sources.tables import TEXT_LINES, text_lines
+    from tidemark.sources.tables import text_lines
 
     def build(stream: DataFrame) -> DataFrame:
         t = stream.withColumn("_t", watermark_time("arrival_ms")).withWatermark("_t", "0 seconds")
@@ -563,7 +556,7 @@ def word_counts_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
         return counts.select("word", F.unix_millis(F.col("w.start")).alias("window_start_ms"), "cnt")
 
     schema = T.StructType.fromDDL("word string, window_start_ms long, cnt long")
-    return _append_processor_output(spark, base_dir, text_lines(spark, base_dir), TEXT_LINES, "arrival_ms",
+    return _append_processor_output(spark, base_dir, text_lines(spark, base_dir), "arrival_ms",
                                     "word-counts", build, schema, eoi_gap_ms=10_000)
 
 
@@ -581,7 +574,7 @@ def mean_per_sensor_upserted(spark: SparkSession, base_dir: str) -> DataFrame:
         return means.writeStream.outputMode("update").foreachBatch(table.merge_batch).option(
             "checkpointLocation", f"{work}/checkpoint")
 
-    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job, ordered=False)
+    replay(sensor_readings(spark, base_dir), "arrival_ms", job)
     return table.current(spark).select("id", "avg_temp")
 
 
@@ -633,12 +626,8 @@ def stream_interval_join(
     return lw.join(rw, cond).drop("_lt", "_rt", "_rk")
 
 
-def _action_streams(spark: SparkSession, base_dir: str, work: str):
-    from tidemark.sources.tables import PAGE_ACTIONS, page_actions
-
-    landing = f"{work}/landing"
-    land_slices(page_actions(spark, base_dir), landing, "action_ms", 2, ordered=True)
-    stream = without_marker(landed_stream(spark, landing, _landed_schema(PAGE_ACTIONS)))
+def _clicks_and_lookups(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stream = without_marker(stream)
     clicks = stream.where(F.col("action") == "click").select(
         "user_key", F.col("action_id").alias("click_id"), F.col("amount").alias("click_amount"),
         F.col("action_ms").alias("click_ms"))
@@ -652,10 +641,14 @@ def same_window_pairs_streamed(spark: SparkSession, base_dir: str, delay_ms: int
     """Clicks and lookups joined as two streams by user key and 4 s window."""
     tuned(spark)
     work = scratch_dir(spark, "window-join")
-    clicks, lookups = _action_streams(spark, base_dir, work)
-    pairs = stream_window_join(clicks, lookups, "user_key", "click_ms", "lookup_ms", 4000, delay_ms).select(
-        "user_key", "window_start_ms", "click_id", "lookup_id", "click_amount", "lookup_amount")
-    run_to_end(append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint"))
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        clicks, lookups = _clicks_and_lookups(stream)
+        pairs = stream_window_join(clicks, lookups, "user_key", "click_ms", "lookup_ms", 4000, delay_ms).select(
+            "user_key", "window_start_ms", "click_id", "lookup_id", "click_amount", "lookup_amount")
+        return append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint")
+
+    replay(page_actions(spark, base_dir), "action_ms", job)
     return spark.read.schema(
         "user_key string, window_start_ms long, click_id long, lookup_id long, click_amount int, lookup_amount int"
     ).parquet(f"{work}/out")
@@ -665,10 +658,15 @@ def interval_pairs_streamed(spark: SparkSession, base_dir: str, delay_ms: int =
     """Each click joined as a stream with lookups of its user key within ±1 s."""
     tuned(spark)
     work = scratch_dir(spark, "interval-join")
-    clicks, lookups = _action_streams(spark, base_dir, work)
-    pairs = stream_interval_join(clicks, lookups, "user_key", "click_ms", "lookup_ms", -1000, 1000, delay_ms).select(
-        "user_key", "click_id", "lookup_id", "click_ms", "lookup_ms")
-    run_to_end(append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint"))
+
+    def job(stream: DataFrame) -> DataStreamWriter:
+        clicks, lookups = _clicks_and_lookups(stream)
+        pairs = stream_interval_join(
+            clicks, lookups, "user_key", "click_ms", "lookup_ms", -1000, 1000, delay_ms
+        ).select("user_key", "click_id", "lookup_id", "click_ms", "lookup_ms")
+        return append_to_folder(pairs, f"{work}/out", f"{work}/checkpoint")
+
+    replay(page_actions(spark, base_dir), "action_ms", job)
     return spark.read.schema(
         "user_key string, click_id long, lookup_id long, click_ms long, lookup_ms long").parquet(f"{work}/out")
 
@@ -684,7 +682,7 @@ def count_changelog_streamed(spark: SparkSession, base_dir: str) -> DataFrame:
         return _processor_job(stream, "sensor_id", CountChangelog("arrival_ms", "reading_id"), CountChangelog.OUTPUT,
                               None, ["sensor_id", "arrival_ms", "reading_id"])
 
-    return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS,
+    return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir),
                                     "arrival_ms", "count-changelog", build, CountChangelog.OUTPUT)
 
 
@@ -692,7 +690,7 @@ def event_timers_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 10
     """Parsed socket lines streamed; each sets an event-time timer at its time
     plus ``delay_ms``, late lines included; firings are appended and read back
     once per key and instant (a timer re-registered after firing fires again)."""
-    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.sources.tables import keyed_lines
     from tidemark.streaming.processors import TimerPerRow
     from tidemark.streaming.stateful import keyed_process
 
@@ -702,7 +700,7 @@ def event_timers_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 10
         return keyed_process(ev.select(*keep), "key", TimerPerRow("ts_ms", delay_ms), TimerPerRow.OUTPUT,
                              time_col="ts_ms", pass_late_rows=True)
 
-    fired = _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), KEYED_LINES, "arrival_ms",
+    fired = _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), "arrival_ms",
                                      "event-timers", build, TimerPerRow.OUTPUT)
     return fired.distinct()
 
@@ -710,7 +708,7 @@ def event_timers_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 10
 def late_line_routes_streamed(spark: SparkSession, base_dir: str, buckets: int = 16) -> DataFrame:
     """Parsed socket lines streamed; a line behind the watermark it meets (an
     ascending watermark, advanced per micro-batch) is routed ``late``."""
-    from tidemark.sources.tables import KEYED_LINES, keyed_lines
+    from tidemark.sources.tables import keyed_lines
     from tidemark.streaming.processors import LateRowRouter
     from tidemark.streaming.stateful import keyed_process
 
@@ -720,7 +718,7 @@ def late_line_routes_streamed(spark: SparkSession, base_dir: str, buckets: int =
         return keyed_process(ev.select(*keep), "bucket", LateRowRouter(), LateRowRouter.OUTPUT,
                              time_col="ts_ms", delay="1 millisecond", pass_late_rows=True)
 
-    return _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), KEYED_LINES, "arrival_ms",
+    return _append_processor_output(spark, base_dir, keyed_lines(spark, base_dir), "arrival_ms",
                                     "late-routes", build, LateRowRouter.OUTPUT)
 
 
@@ -751,7 +749,7 @@ def gated_lines_streamed(spark: SparkSession, base_dir: str, open_ms: int = 100_
         return _processor_job(stream, "key", ControlGate(open_ms), ControlGate.OUTPUT, "t",
                               ["key", "t", "rank", "line_id", "payload"])
 
-    return _append_processor_output(spark, base_dir, events, events.schema, "t", "gate", build, ControlGate.OUTPUT)
+    return _append_processor_output(spark, base_dir, events, "t", "gate", build, ControlGate.OUTPUT)
 
 
 def top_two_streamed(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
@@ -773,7 +771,7 @@ def top_two_streamed(spark: SparkSession, base_dir: str, k: int = 2) -> DataFram
         return ranked.writeStream.outputMode("update").foreachBatch(table.merge_batch).option(
             "checkpointLocation", f"{work}/checkpoint")
 
-    replay_in_stages(sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms", job, ordered=False)
+    replay(sensor_readings(spark, base_dir), "arrival_ms", job)
     return table.current(spark).select("sensor_id", "temperature", F.col("rank").cast("int"))
 
 
@@ -789,7 +787,7 @@ def over_frame_counts_streamed(spark: SparkSession, base_dir: str, rows: int | N
         return _processor_job(stream, "sensor_id", OverFrameCount(rows), OverFrameCount.OUTPUT, "ts_ms",
                               ["sensor_id", "ts_ms", "reading_id"], pass_late_rows=True)
 
-    return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir), SENSOR_READINGS, "ts_ms",
+    return _append_processor_output(spark, base_dir, sensor_readings(spark, base_dir), "ts_ms",
                                     "over-frames", build, OverFrameCount.OUTPUT)
 
 
@@ -816,12 +814,15 @@ def union_watermarks_streamed(spark: SparkSession, base_dir: str, buckets: int =
         ev = ev.withColumn("_wt", watermark_time("ts_ms")).withWatermark("_wt", "1 millisecond").drop("_wt")
         return ev.select("line_id", "port", "key", "ts_ms", EOI_COL)
 
-    table = keyed_lines(spark, base_dir).where(F.col("port").isin(8888, 8889))
-    for stage in (0, 1):
-        for port in (8888, 8889):
-            part = table.where(F.col("port") == port)
-            land_slices(part, f"{landing}/port={port}", "arrival_ms", 2, stage, stage,
-                        eoi_times=("arrival_ms",) if stage == 1 else (), eoi_gap_ms=0)
+    table = keyed_lines(spark, base_dir)
+    parts = {port: table.where(F.col("port") == port) for port in (8888, 8889)}
+    cuts = {port: slice_ranges(part, "arrival_ms", 2) for port, part in parts.items()}
+    for i in range(max(map(len, cuts.values())) + 1):
+        for port, part in parts.items():
+            if i < len(cuts[port]):
+                land_rows(part.where(cuts[port][i]), f"{landing}/port={port}")
+            elif i == len(cuts[port]):
+                land_end_marker(part, f"{landing}/port={port}", ("arrival_ms",))
         both = port_stream(8888).unionByName(port_stream(8889))
         both = both.withColumn("bucket", F.pmod(F.hash("line_id"), F.lit(buckets)))
         both = both.withColumnRenamed(EOI_COL, "end_of_input")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from tidemark.session import scratch_dir, ship_python_code, tuned
 from tidemark.sources.streams import EOI_COL, MARKER_COL, watermark_time, without_marker
-from tidemark.sources.tables import SENSOR_READINGS, sensor_readings
+from tidemark.sources.tables import sensor_readings
 
 STATS_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.StringType()),
@@ -149,14 +149,14 @@ def running_stats_job(stream: DataFrame, out_dir: str, checkpoint: str) -> DataS
 def run_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the readings through ``RunningStats`` in two micro-batches and
     return everything the job emitted."""
-    from tidemark.streaming.jobs import replay_in_stages
+    from tidemark.streaming.jobs import replay
 
     tuned(spark)
     work = scratch_dir(spark, "running-stats")
     out = f"{work}/out"
-    replay_in_stages(
-        sensor_readings(spark, base_dir), SENSOR_READINGS, work, "arrival_ms",
+    replay(
+        sensor_readings(spark, base_dir).select("sensor_id", "arrival_ms", "temperature"), "arrival_ms",
         lambda s: running_stats_job(s, out, f"{work}/checkpoint"),
-        stages=(2,), eoi_times=("arrival_ms",), eoi_gap_ms=3_600_000,
+        eoi_times=("arrival_ms",), eoi_gap_ms=3_600_000,
     )
     return spark.read.schema(STATS_SCHEMA).parquet(out)
