@@ -5,8 +5,10 @@ keys, and long hexadecimal strings. Entropy: every long unbroken string of one
 character class (hexadecimal, alphanumeric or base64) is read by a sliding
 window; the counts of the characters in the window are updated as one enters
 and one leaves, and the string is a secret when the Shannon entropy of some
-window reaches its class's threshold. Strings that an allow-list knows to be
-harmless (identifiers of public form, placeholders) are not reported.
+window reaches its class's threshold, whatever stands next to it. Strings that an
+allow-list knows to be harmless (links, paths, mail addresses, identifiers of
+public form, placeholders) are not reported. The query and the user part of a
+link are read like other text, as they may hold keys.
 
 Everything is DataFrame expressions. Positions count code points, ends are
 exclusive. A null text counts as empty and has no spans; repeated rows each get
@@ -24,15 +26,26 @@ ASSIGNED_VALUE = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
-#: Unbroken strings of at least 20 characters that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.@:-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9@_.:/-])"
+#: Links up to their query, mail addresses, and paths. Labels of a host without a scheme are shorter than any key.
+LINK = (
+    r"(?<![A-Za-z0-9+/_.-])(?:[A-Za-z][A-Za-z0-9+.]{1,9}://(?![^\s/?#]*+@)|www\.|(?:[a-z0-9-]{1,19}+\.)+[a-z]{2,6}(?=/))"
+    r"""[^\s?#"'<>]*+"""
+)
+ADDRESS = r"(?<![A-Za-z0-9._%+/:-])(?:mailto:)?[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+PATH = r"""(?<![A-Za-z0-9+/_-])/[a-z_.-]{2,}+/[^\s:?#"'<>]*+"""
+PLACE = f"{LINK}|{ADDRESS}|{PATH}"
+#: Places, and all other unbroken strings of at least 20 characters that hold a digit.
+CANDIDATE = (
+    PLACE + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+/_-]))?+"
+)
 WINDOW = 20
 #: Class, the characters that make it up, and the bits a window must reach.
 CLASSES = (("hex", "^[0-9a-fA-F]+$", 3.2), ("alphanumeric", "^[0-9A-Za-z]+$", 3.7), ("base64", "^.+$", 3.9))
-#: UUIDs, dates and numbers with separators, paths and hyphenated words, placeholders.
+#: UUIDs, dates and numbers with separators, parts of paths and hyphenated words, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_+/=-]+$|^[A-Za-z]*[0-9]+$"
     r"|^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$|^([A-Za-z]+|[0-9]+)([-_/+]([A-Za-z]+|[0-9]+))+$"
+    r"|^[-_/]*(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,3}|[0-9]+)([-_/]+(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,3}|[0-9]+))+[-_/]*$"
     r"|(?i:example|placeholder|changeme|xxxx|0000000|1234567)"
 )
 
@@ -92,7 +105,7 @@ def window_entropy(string: Column) -> Column:
 def is_random(string: Column) -> Column:
     """Whether a window of the string reaches the threshold of the string's character class."""
     bits = F.coalesce(*[F.when(string.rlike(chars), F.lit(least)) for _, chars, least in CLASSES])
-    return ~string.rlike(ALLOWED) & string.rlike("[A-Za-z]") & (window_entropy(string) >= bits)
+    return ~string.rlike(f"^(?:{PLACE})$") & ~string.rlike(ALLOWED) & string.rlike("[A-Za-z]") & (window_entropy(string) >= bits)
 
 
 def with_secrets(docs: DataFrame, column: str = "_secret_spans") -> DataFrame:
