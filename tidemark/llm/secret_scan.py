@@ -2,7 +2,7 @@
 
 Form: assignments to names such as ``password`` or ``api_key``, cloud access
 keys, and long hexadecimal strings. Entropy: every long unbroken string of one
-character class (hexadecimal, alphanumeric or base64) is read by a sliding
+character class (hexadecimal, alphanumeric of one or both letter cases, or base64) is read by a sliding
 window; the counts of the characters in the window are updated as one enters
 and one leaves, and the string is a secret when the Shannon entropy of some
 window reaches its class's threshold, whatever stands next to it. Strings that an
@@ -40,7 +40,12 @@ CANDIDATE = (
 )
 WINDOW = 20
 #: Class, the characters that make it up, and the bits a window must reach.
-CLASSES = (("hex", "^[0-9a-fA-F]+$", 3.2), ("alphanumeric", "^[0-9A-Za-z]+$", 3.7), ("base64", "^.+$", 3.9))
+CLASSES = (
+    ("hex", "^[0-9a-fA-F]+$", 3.2),
+    ("one case", "^([0-9a-z]+|[0-9A-Z]+)=*$", 3.4),
+    ("alphanumeric", "^[0-9A-Za-z]+$", 3.7),
+    ("base64", "^.+$", 3.9),
+)
 #: UUIDs, dates and numbers with separators, parts of paths and hyphenated words, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_+/=-]+$|^[A-Za-z]*[0-9]+$"
