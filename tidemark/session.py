@@ -13,6 +13,8 @@ checkpoints and job outputs below it, never to a machine-local path.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -77,3 +79,23 @@ def ship_python_code() -> None:
     import tidemark
 
     cloudpickle.register_pickle_by_value(tidemark)
+
+
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this library to the workers of a cluster, once per application.
+
+    Unlike ``ship_python_code``, the code is imported there, so what a module
+    keeps in memory (an open vocabulary, say) lasts from task to task.
+    """
+    sc = spark.sparkContext
+    if sc.master.partition("[")[0] == "local" or sc.applicationId in _shared_with:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        f"{tempfile.mkdtemp(prefix='tidemark-package-')}/tidemark", "zip", os.path.dirname(package), os.path.basename(package)
+    )
+    sc.addPyFile(archive)
+    _shared_with.add(sc.applicationId)
