@@ -18,6 +18,9 @@ its own working names start with ``_secret``.
 
 from __future__ import annotations
 
+from math import log2
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +29,13 @@ ASSIGNED_VALUE = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
+# Repeated groups never give back what they took (``++``): otherwise Java keeps a stack frame for each repetition.
 #: Links up to their query, mail addresses, and paths. Labels of a host without a scheme are shorter than any key.
 LINK = (
-    r"(?<![A-Za-z0-9+/_.-])(?:[A-Za-z][A-Za-z0-9+.]{1,9}://(?![^\s/?#]*+@)|www\.|(?:[a-z0-9-]{1,19}+\.)+[a-z]{2,6}(?=/))"
+    r"(?<![A-Za-z0-9+/_.-])(?:[A-Za-z][A-Za-z0-9+.]{1,9}://(?![^\s/?#]*+@)|www\.|(?:[a-z0-9-]{1,19}+\.)++[a-z]{2,6}(?=/))"
     r"""[^\s?#"'<>]*+"""
 )
-ADDRESS = r"(?<![A-Za-z0-9._%+/:-])(?:mailto:)?[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+ADDRESS = r"(?<![A-Za-z0-9._%+/:-])(?:mailto:)?[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 PATH = r"""(?<![A-Za-z0-9+/_-])/[a-z_.-]{2,}+/[^\s:?#"'<>]*+"""
 PLACE = f"{LINK}|{ADDRESS}|{PATH}"
 #: Places, and all other unbroken strings of at least 20 characters that hold a digit.
@@ -39,6 +43,8 @@ CANDIDATE = (
     PLACE + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+/_-]))?+"
 )
 WINDOW = 20
+#: What candidates are made of.
+ALPHABET = ascii_letters + digits + "+/_=-"
 #: Class, the characters that make it up, and the bits a window must reach.
 CLASSES = (
     ("hex", "^[0-9a-fA-F]+$", 3.2),
@@ -49,8 +55,8 @@ CLASSES = (
 #: UUIDs, dates and numbers with separators, parts of paths and hyphenated words, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_+/=-]+$|^[A-Za-z]*[0-9]+$"
-    r"|^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$|^([A-Za-z]+|[0-9]+)([-_/+]([A-Za-z]+|[0-9]+))+$"
-    r"|^[-_/]*(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,3}|[0-9]+)([-_/]+(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,3}|[0-9]+))+[-_/]*$"
+    r"|^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$|^([A-Za-z]++|[0-9]++)([-_/+]([A-Za-z]++|[0-9]++))++$"
+    r"|^[-_/]*(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,3}|[0-9]+)([-_/]++(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,3}+|[0-9]++))++[-_/]*$"
     r"|(?i:example|placeholder|changeme|xxxx|0000000|1234567)"
 )
 
@@ -62,20 +68,22 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string,match:string>"
 
 def spans(text: Column, pattern: str, kind: str) -> Column:
     """All matches of ``pattern`` as an array of ``SPAN``."""
-    state = f"struct<at:int,spans:array<{SPAN}>>"
 
-    def step(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + pair["gap"]
-        end = start + F.length(pair["match"])
-        one = F.struct(start, F.lit(KINDS.index(kind)), end, F.lit(kind), pair["match"]).cast(SPAN)
-        return F.struct(end, F.concat(acc["spans"], F.array(one))).cast(state)
+    def step(acc: Column, lengths: Column) -> Column:
+        # Only numbers are gathered here, as each step copies what there is so far.
+        start = acc["at"] + lengths["gap"]
+        return F.struct(start + lengths["match"], F.concat(acc["starts"], F.array(start)))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The lengths of what lies between the matches give their places.
     gaps = F.slice(F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)), F.lit(1), F.size(found))
-    pairs = F.zip_with(found, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    none = F.struct(F.lit(0), F.array()).cast(state)
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, step)["spans"]).otherwise(none["spans"])
+    lengths = F.zip_with(found, gaps, lambda match, gap: F.struct(F.length(match).alias("match"), gap.alias("gap")))
+    starts = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), step)["starts"]
+
+    def span(match: Column, start: Column) -> Column:
+        return F.struct(start, F.lit(KINDS.index(kind)), start + F.length(match), F.lit(kind), match).cast(SPAN)
+
+    return F.when(text.rlike(pattern), F.zip_with(found, starts, span)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def window_entropy(string: Column) -> Column:
@@ -83,28 +91,36 @@ def window_entropy(string: Column) -> Column:
 
     With c the count of a character in the window of n, entropy is
     log2(n) - sum(c log2 c) / n. Each step changes one count by one, and the sum
-    by that character's part in it.
+    by that character's part in it. The counts are five bits each, twelve to a number.
     """
-    state = "struct<counts:map<string,int>,sum:double,low:double>"
+    state = "struct<counts:array<long>,sum:double,low:double>"
+    parts = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(WINDOW + 2)])
+    units = F.array(*[F.lit(32**k).cast("long") for k in range(12)])
 
-    def part(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
+    def place(char: Column) -> Column:
+        code = F.instr(F.lit(ALPHABET), char) - 1
+        return F.struct(F.floor(code / 12).cast("int").alias("number"), F.get(units, code % 12).alias("unit"))
 
-    def moves(i: Column) -> Column:
-        leaves = F.struct(F.substr(string, i - WINDOW, F.lit(1)).alias("char"), F.lit(-1).alias("by"), F.lit(False).alias("full"))
-        enters = F.struct(F.substr(string, i, F.lit(1)).alias("char"), F.lit(1).alias("by"), (i >= WINDOW).alias("full"))
-        return F.when(i > WINDOW, F.array(leaves, enters)).otherwise(F.array(enters))
+    def moves(chars: Column, i: Column) -> Column:
+        leaves = F.struct(F.get(chars, i - WINDOW).alias("char"), F.lit(-1).alias("by"), F.lit(False).alias("full"))
+        enters = F.struct(F.get(chars, i).alias("char"), F.lit(1).alias("by"), (i >= WINDOW - 1).alias("full"))
+        return F.when(i >= WINDOW, F.array(leaves, enters)).otherwise(F.array(enters))
 
     def step(acc: Column, move: Column) -> Column:
-        count = F.coalesce(F.try_element_at(acc["counts"], move["char"]), F.lit(0))
-        total = acc["sum"] + part(count + move["by"]) - part(count)
-        others = F.map_filter(acc["counts"], lambda char, _: char != move["char"])
-        counts = F.map_concat(others, F.create_map(move["char"], count + move["by"]))
-        return F.struct(counts, total, F.when(move["full"], F.least(acc["low"], total)).otherwise(acc["low"])).cast(state)
-
-    start = F.struct(F.create_map(), F.lit(0.0), F.lit(float("inf"))).cast(state)
-    steps = F.flatten(F.transform(F.sequence(F.lit(1), F.length(string)), moves))
-    return F.log2(F.lit(float(WINDOW))) - F.aggregate(steps, start, step)["low"] / WINDOW
+        char = move["char"]
+        count = (F.call_function("div", F.get(acc["counts"], char["number"]), char["unit"]) % 32).cast("int")
+        total = acc["sum"] + F.get(parts, count + move["by"]) - F.get(parts, count)
+        counts = F.transform(acc["counts"], lambda n, at: F.when(at == char["number"], n + move["by"] * char["unit"]).otherwise(n))
+        return F.struct(counts, total, F.when(move["full"], F.least(acc["low"], total)).otherwise(acc["low"]))
+
+    def lowest(chars: Column) -> Column:
+        start = F.struct(F.array_repeat(F.lit(0), 6), F.lit(0.0), F.lit(float("inf"))).cast(state)
+        places = F.sequence(F.lit(0), F.length(string) - 1)
+        return F.aggregate(F.flatten(F.transform(places, lambda i: moves(chars, i))), start, step)["low"]
+
+    # As the argument of a function, the characters are split off once and not for every place.
+    chars = F.array(F.transform(F.split(string, ""), place))
+    return log2(WINDOW) - F.transform(chars, lowest)[0] / WINDOW
 
 
 def is_random(string: Column) -> Column:
