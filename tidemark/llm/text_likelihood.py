@@ -47,8 +47,9 @@ MOST_COMMON = 500_000
 SMOOTHING = 0.1
 #: Occurrences that the vocabulary's ranking alone is worth.
 PRIOR = 10_000.0
-#: Words that a worker remembers the likelihood of.
-REMEMBERED = 500_000
+#: Characters that go through the lattice at once, at about 200 bytes each.
+CELLS = 200_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 END, SPACE = "</s>", "▁"
 SCORED = "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>, times array<int>, spelled array<float>"
 
@@ -59,7 +60,8 @@ def slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         if a < b:
-            yield texts.slice(a, b - a)
+            # A copy: the split below misreads parts that share memory with what stands before them.
+            yield texts.take(pa.array(np.arange(a, b)))
 
 
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -76,6 +78,11 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, numbers, ends
 
 
+def as_list(words: pa.Array) -> list[str]:
+    """The words as strings; several times as fast as ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def hashes(words: list[str]) -> np.ndarray:
     """A 64-bit number for each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
@@ -100,47 +107,73 @@ def open_pieces(model: bytes):
     return SentencePieceProcessor(model_proto=model)
 
 
+def characters(words: list[str]) -> np.ndarray:
+    """Code points, one row per word; short words are filled up with zeros."""
+    width = max(map(len, words))
+    return np.frombuffer("".join([w.ljust(width, "\0") for w in words]).encode("utf-32-le"), "<u4").reshape(-1, width).astype(np.uint64)
+
+
 class Lattice:
     """Log probabilities of words, summed over all ways to cut them into pieces."""
 
     def __init__(self, pieces: list[str], logs: np.ndarray):
         # The mark of a word's start is written as a space, which no word holds.
-        self.logs = {p.replace(SPACE, " "): log for p, log in zip(pieces, logs.tolist())}
-        self.begun = {p[:k] for p in self.logs for k in range(1, len(p) + 1)}
-        self.byte_logs = [self.logs.get(f"<0x{b:02X}>", -math.inf) for b in range(256)]
-        for special in [f"<0x{b:02X}>" for b in range(256)] + ["<unk>", "<s>", END]:
-            self.logs.pop(special, None)
-        self.known: dict[str, float] = {}
-
-    def word(self, word: str) -> float:
-        """The log probability of a word."""
-        if (found := self.known.get(word)) is not None:
-            return found
-        text = " " + word
-        # For each place, the log probabilities of the paths that reach it.
-        reached: list[list[float]] = [[] for _ in range(len(text) + 1)]
-        reached[0].append(0.0)
-        for start in range(len(text)):
-            paths, reached[start] = reached[start], None
-            if len(paths) == 1:
-                so_far = paths[0]
-            else:
-                top = max(paths)
-                so_far = top + math.log(sum([math.exp(path - top) for path in paths]))
-            end = start + 1
-            if text[start:end] not in self.logs:
-                reached[end].append(so_far + sum([self.byte_logs[b] for b in text[start:end].encode()]))
-            while end <= len(text) and (piece := text[start:end]) in self.begun:
-                if (log := self.logs.get(piece)) is not None:
-                    reached[end].append(so_far + log)
-                end += 1
-        top = max(reached[-1])
-        total = top + math.log(sum([math.exp(path - top) for path in reached[-1]]))
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        if len(word) <= 100:
-            self.known[word] = total
-        return total
+        known = dict(zip([p.replace(SPACE, " ") for p in pieces], logs.tolist()))
+        self.byte_logs = [known.pop(f"<0x{b:02X}>") for b in range(256)]
+        for special in ("<unk>", "<s>", END):
+            known.pop(special, None)
+        self.char_logs = {ord(piece): log for piece, log in known.items() if len(piece) == 1}
+        chars, lengths = characters(list(known)), np.array(list(map(len, known)))
+        log, hashed = np.array(list(known.values())), np.zeros(len(known), np.uint64)
+        #: By length: the hashes of all that pieces begin with, in order, and the logs of those that are pieces.
+        self.begun: list[tuple[np.ndarray, np.ndarray]] = []
+        for k in range(chars.shape[1]):
+            long_enough, hashed = lengths > k, hashed * FACTOR + chars[:, k]
+            begun, place = np.unique(hashed[long_enough], return_inverse=True)
+            found = np.full(len(begun), -np.inf)
+            found[place[lengths[long_enough] == k + 1]] = log[lengths == k + 1]
+            self.begun.append((begun, found))
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """The log probability of each word. Words of similar length go through the lattice side by side."""
+        lengths, scores = np.array(list(map(len, words)), np.int64) + 1, np.zeros(len(words))
+        order, at = np.argsort(lengths), 0
+        while at < len(order):
+            shortest = lengths[order[at]]
+            end = min(np.searchsorted(lengths, shortest * 5 // 4 + 1, "right", sorter=order), at + max(1, CELLS // int(shortest)))
+            own = order[at:end]
+            scores[own] = self._forward(characters([" " + words[i] for i in own.tolist()]), lengths[own])
+            at = end
+        return scores
+
+    def _forward(self, chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each place in the words, the log sum over all paths of pieces that reach it."""
+        n, width = chars.shape
+        seen, inverse = np.unique(chars, return_inverse=True)
+        spelled = [self.char_logs.get(c) for c in seen.tolist()]
+        spelled = [sum(self.byte_logs[b] for b in chr(c).encode()) if log is None else log for c, log in zip(seen.tolist(), spelled)]
+        #: By length: the log of the piece that begins at each place.
+        pieces = [np.array(spelled)[inverse].reshape(n, width)]
+        flat, start, hashed = chars.ravel(), np.arange(n * width), chars.ravel()
+        column = start % width
+        for k, (begun, logs) in enumerate(self.begun[1:], 1):
+            inside = column + k < width
+            start, column = start[inside], column[inside]
+            hashed = hashed[inside] * FACTOR + flat[start + k]
+            place = np.minimum(np.searchsorted(begun, hashed), len(begun) - 1)
+            goes_on = begun[place] == hashed
+            start, column, hashed = start[goes_on], column[goes_on], hashed[goes_on]
+            if not len(start):
+                break
+            pieces.append(np.full((n, width), -np.inf))
+            pieces[-1].ravel()[start] = logs[place[goes_on]]
+        reached = np.full((width + 1, n), -np.inf)
+        reached[0] = 0
+        for end in range(1, width + 1):
+            paths = np.array([reached[end - k] + own[:, end - k] for k, own in enumerate(pieces[:end], 1)])
+            top = paths.max(axis=0)
+            reached[end] = top + np.log(np.exp(paths - top).sum(axis=0))
+        return reached[lengths, np.arange(n)]
 
 
 def piece_logs(counts: DataFrame, model: bytes) -> tuple[list[str], np.ndarray]:
@@ -153,7 +186,7 @@ def piece_logs(counts: DataFrame, model: bytes) -> tuple[list[str], np.ndarray]:
         processor = open_pieces(model)
         sums = np.zeros(processor.get_piece_size(), np.int64)
         for batch in batches:
-            cut = processor.encode(batch.column(0).to_pylist(), num_threads=1)
+            cut = processor.encode(as_list(batch.column(0)), num_threads=1)
             sums += np.bincount(np.fromiter(chain.from_iterable(cut), np.int64), minlength=len(sums))
         used = np.flatnonzero(sums)
         yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(sums[used])], names=["piece", "n"])
@@ -192,7 +225,7 @@ def likelihoods(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
 
     common = counts.where(F.col("n") * MOST_COMMON >= total).toPandas()
     order = np.argsort(keys := hashes(common["word"].tolist()))
-    # A worker keeps this from task to task, and with it the words that the lattice has seen.
+    # A worker keeps this from task to task.
     at_hand = spark.sparkContext.broadcast((keys[order], common["n"].to_numpy(np.int64)[order], Lattice(names, logs)))
     #: What all occurrences, and all paths of pieces, weigh.
     weight, pieces_log = max(total + distinct, 1), math.log(max(distinct, 1))
@@ -202,14 +235,14 @@ def likelihoods(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
         keys, times, lattice = at_hand.value
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1), 5_000_000):
+            for texts in slices(batch.column(1), 20_000_000):
                 words, numbers, ends = words_of(texts)
-                said, lengths = words.to_pylist(), np.diff(ends, prepend=0)
+                said, lengths = as_list(words), np.diff(ends, prepend=0)
                 hashed = hashes(said)
                 place = np.minimum(np.searchsorted(keys, hashed), len(keys) - 1) if len(keys) else None
                 common = keys[place] == hashed if len(keys) else np.zeros(len(said), bool)
                 count = np.where(common, times[place], 0) if len(keys) else np.zeros(len(said))
-                spelled = np.fromiter(map(lattice.word, said), float, len(said)) + pieces_log
+                spelled = lattice.score(said) + pieces_log
                 with np.errstate(divide="ignore"):
                     paths = np.logaddexp(np.log(count), spelled) - math.log(weight)
                 row = np.repeat(np.arange(len(texts)), lengths)
@@ -258,7 +291,7 @@ def likelihoods(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
 def with_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace words by their hashes."""
     for batch in batches:
-        yield pa.record_batch([pa.array(hashes(batch.column(0).to_pylist())), batch.column(1)], names=["word", "n"])
+        yield pa.record_batch([pa.array(hashes(as_list(batch.column(0)))), batch.column(1)], names=["word", "n"])
 
 
 def likely_documents(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
