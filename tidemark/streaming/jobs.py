@@ -31,7 +31,9 @@ from tidemark.sources.streams import (
     land_end_marker,
     land_rows,
     landed_stream,
+    release_slice,
     slice_ranges,
+    stage_slices,
     table_stream,
     watermark_time,
     without_marker,
@@ -89,23 +91,25 @@ def replay(
 ) -> None:
     """Replay ``table`` through a stream job in slices of ``order_col``.
 
-    Each slice is landed and then run as one micro-batch by a new start of the
-    job, which resumes from its checkpoint. So the order of the slices doesn't
-    depend on file times. With ``eoi_times``, a last run reads an end-of-input
-    marker. The landed copy is deleted once the job has read it.
+    One job writes all slices, so the table is read as often for many of them as
+    for few. Each slice is then run as one micro-batch by a new start of the job,
+    which resumes from its checkpoint. So the order of the slices doesn't depend on
+    file times. With ``eoi_times``, a last run reads an end-of-input marker. The
+    copy is deleted once the job has read it.
     """
     spark = table.sparkSession
-    landing = scratch_dir(spark, "landing")
+    folder = scratch_dir(spark, "landing")
+    landing = f"{folder}/landed"
     schema = _landed_schema(table.schema)
     try:
-        for inside in slice_ranges(table, order_col, slices):
-            land_rows(table.where(inside), landing)
+        for number in range(stage_slices(table, order_col, slices, f"{folder}/staged")):
+            release_slice(spark, f"{folder}/staged", number, landing)
             run_to_end(run_job(landed_stream(spark, landing, schema)))
         if eoi_times:
             land_end_marker(table, landing, eoi_times, eoi_gap_ms)
             run_to_end(run_job(landed_stream(spark, landing, schema)))
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(landing)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
