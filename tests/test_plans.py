@@ -1,8 +1,7 @@
 """Plan shapes that the jobs rely on to scale.
 
 These read the physical plan Spark chose: filters reach the Parquet scan,
-scans read only needed columns, keyed scans shuffle on (key, segment) rather
-than on the key alone, top-k is limited before the shuffle, and the only
+scans read only needed columns, running scans move rows once, top-k is limited before the shuffle, and the only
 single-partition step of a watermark is its bucket summary.
 """
 
@@ -10,7 +9,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from tidemark.operators.scan import keyed_lag, keyed_prefix
 from tidemark.plans import events, keyed, sensors
+from tidemark.sources.tables import sensor_readings
 
 
 def _plan(df) -> str:
@@ -38,11 +41,27 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_root):
     assert plan.rfind("Exchange hashpartitioning(sensor_id") > partial
 
 
-def test_running_aggregate_shuffles_on_key_and_segment(spark, data_root):
-    plan = _plan(sensors.running_max_per_reading(spark, _base(data_root)))
-    assert re.search(r"Exchange hashpartitioning\(sensor_id#\d+, _seg#\d+L", plan)
-    row_windows = re.findall(r"Window \[max\(.*?\], \[([^\]]*)\]", plan)
-    assert any("_seg" in spec for spec in row_windows)
+def row_shuffles(df, column):
+    """How many exchanges move rows with ``column``, if no table may be broadcast."""
+    spark = df.sparkSession
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(df.select("*")).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line and f"{column}#" in below]
+    # A summary may be chosen by the column, but has no row for each value unless that is a key.
+    return sum("Aggregate" not in below or bool(re.search(rf"keys?=\[[^\]]*{column}#", below)) for below in moved)
+
+
+def test_a_running_aggregate_moves_rows_once(spark, data_root):
+    readings = sensor_readings(spark, _base(data_root))
+    segment = F.floor(F.col("arrival_ms") / 600_000)
+    scanned = keyed_prefix(readings, ["sensor_id"], ["arrival_ms", "reading_id"], segment, {"n": ("count", F.lit(1))})
+    assert row_shuffles(scanned, "reading_id") == 1
+    lagged = keyed_lag(readings, ["sensor_id"], ["arrival_ms", "reading_id"], segment, F.col("temperature"), "before")
+    assert row_shuffles(lagged, "reading_id") == 1
 
 
 def test_pattern_shuffles_on_key_and_segment(spark, data_root):
@@ -60,5 +79,9 @@ def test_watermark_single_partition_only_for_bucket_summary(spark, data_root):
 
 def test_time_joins_use_buckets(spark, data_root):
     assert "_bucket" in _plan(events.interval_pairs(spark, _base(data_root)))
-    gate_plan = _plan(keyed.gated_lines(spark, _base(data_root)))
-    assert re.search(r"Join.*_b#\d+L", gate_plan)
+
+
+def test_gate_joins_no_controls_to_lines(spark, data_root):
+    """Lines are only joined to the running maxima of their segment."""
+    joins = re.findall(r"Join.*", _plan(keyed.gated_lines(spark, _base(data_root))))
+    assert joins and all("_seg#" in join for join in joins)

@@ -5,6 +5,7 @@
   factor is a parameter fixed at registration, like a constructor argument.
 * Table: ``register_split_function`` creates a SQL table function usable with
   ``LATERAL``; its body is ``explode`` over the JVM-style split.
+  ``register_table_class`` does the same for a user's Python class.
 * Aggregate: ``register_mean_aggregate`` registers a grouped-aggregate Pandas
   UDF (Arrow batches). Spark cannot merge partial results of a Python
   aggregate, so each group is handed to one Python worker whole; for large
@@ -69,6 +70,17 @@ def register_split_function(spark: SparkSession, name: str, separator: str) -> s
     return name
 
 
+def register_table_class(spark: SparkSession, name: str, table_class: type, schema: str) -> str:
+    """Register a user's Python class as table function ``name``, usable with ``LATERAL`` on tables and streams.
+
+    Its ``eval`` takes the arguments of a call and yields result rows as tuples of ``schema``. Rows
+    reach Python in Arrow batches.
+    """
+    ship_python_code()
+    spark.udtf.register(name, F.udtf(table_class, returnType=schema, useArrow=True))
+    return name
+
+
 def register_mean_aggregate(spark: SparkSession, name: str) -> str:
     """Register ``name(x DOUBLE) -> DOUBLE``: mean of non-null values (sum/count),
     null when there are none, as a grouped-aggregate Pandas UDF."""

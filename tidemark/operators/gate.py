@@ -4,20 +4,18 @@ Each control opens its key at its time ``c`` and schedules a close at
 ``c + open_ms``; a later control does not move an earlier close. At equal
 times closes apply first, then opens, then data. A data row at ``t`` passes
 when the latest open/close marker at or before ``t`` is an open.
-
-Only controls with ``t - 2 * open_ms < c <= t`` can decide a row: an open
-older than ``open_ms`` has already been followed by its own close, and a close
-older than ``open_ms`` is older than any open that could override it. So each
-data row is joined only to the controls of its key in that bounded look-back,
-by an equi-join on ``(key, time bucket)`` with buckets as wide as the
-look-back; a hot key is spread over its buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.scan import keyed_prefix
+
+#: A busy key is followed in spans of this length, many at a time.
+SEGMENT_MS = 600_000
+
 
 def gate_passes(
     data: DataFrame,
@@ -29,31 +27,28 @@ def gate_passes(
     control_time: str,
     open_ms: int,
 ) -> DataFrame:
-    """Data rows whose key is open at their time (columns of ``data`` only)."""
-    span = 2 * int(open_ms)
-    dt = F.col(data_time)
-    d = (
-        data.where(dt.isNotNull() & F.col(key).isNotNull())
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_b", F.floor(dt / F.lit(span)))
-    )
-    ct = F.col(control_time)
-    c = controls.where(ct.isNotNull() & F.col(control_key).isNotNull()).select(
-        F.col(control_key).alias("_ck"),
-        ct.alias("_c"),
-        F.explode(F.array(F.floor(ct / F.lit(span)), F.floor(ct / F.lit(span)) + 1)).alias("_b"),
-    )
-    j = d.join(c, (d[key] == c["_ck"]) & (d["_b"] == c["_b"]), "inner").where(
-        (F.col("_c") <= dt) & (F.col("_c") > dt - F.lit(span))
-    )
-    # Markers visible at t: the open at c (order 1) and, once due, its close (order 0).
-    close_t = F.col("_c") + F.lit(int(open_ms))
-    latest_open = F.struct(F.col("_c").alias("t"), F.lit(1).alias("o"))
-    latest_close = F.when(close_t <= dt, F.struct(close_t.alias("t"), F.lit(0).alias("o")))
-    j = j.withColumn(
-        "_m", F.greatest(latest_open, F.coalesce(latest_close, latest_open))
-    )
-    decided = j.groupBy("_rid").agg(
-        F.max("_m").alias("_last"), *[F.first(d[col]).alias(col) for col in data.columns]
+    """Data rows whose key is open at their time (columns of ``data`` only).
+
+    Controls and their closing times join the data as rows of their own. The key is
+    open if, of the latest control and the latest closing so far, the control isn't
+    the earlier. So a line costs the same however many controls lie near it.
+    """
+    row, none = F.struct(*data.columns), F.lit(None).cast("long")
+
+    def rows(source: DataFrame, name: str, time: Column, opened: Column, closed: Column, line: Column) -> DataFrame:
+        columns = {"_k": F.col(name), "_t": time, "_opened": opened, "_closed": closed, "_line": line}
+        return source.where(F.col(name).isNotNull() & time.isNotNull()).select(*[c.alias(n) for n, c in columns.items()])
+
+    start = F.col(control_time)
+    no_line = F.lit(None).cast(data.select(row.alias("r")).schema["r"].dataType)
+    both = (
+        rows(data, key, F.col(data_time), none, none, row)
+        .union(rows(controls, control_key, start, start, none, no_line))
+        .union(rows(controls, control_key, start + open_ms, none, start + open_ms, no_line))
     )
-    return decided.where(F.col("_last.o") == 1).select(*data.columns)
+    # At one instant, controls and closings come before the data.
+    order = ["_t", F.col("_line").isNotNull()]
+    latest = {"_last_opened": ("max", F.col("_opened")), "_last_closed": ("max", F.col("_closed"))}
+    seen = keyed_prefix(both, ["_k"], order, F.floor(F.col("_t") / SEGMENT_MS), latest)
+    is_open = F.col("_last_opened") >= F.coalesce("_last_closed", "_last_opened")
+    return seen.where(F.col("_line").isNotNull() & is_open).select("_line.*")

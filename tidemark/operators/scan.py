@@ -11,9 +11,8 @@ key's ordered rows into segments (a time bucket, non-decreasing in the order):
    combined map-side before its shuffle;
 3. an exclusive running aggregate over each key's segment summaries — the
    summary has at most ``time span / segment width`` rows per key;
-4. a join of the segment prefixes back on ``(key, segment)``; adaptive
-   execution broadcasts the prefix table when its measured size is small and
-   keeps a sort-merge join otherwise.
+4. a join of the segment prefixes back on ``(key, segment)``. The rows are still
+   partitioned by these columns, so only the summary moves.
 
 The combined value is exact. The same machinery with no key gives the global
 running maximum that defines a watermark (``arrival_prefix``).
@@ -33,6 +32,25 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _without_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Columns that are equal where ``keys`` are, nulls included, and never null.
+
+    Windows, aggregates and plain joins over them agree on one partitioning.
+    """
+    names = []
+    for i, key in enumerate(keys):
+        stand_in = F.lit("" if df.schema[key].dataType.typeName() in ("string", "char", "varchar") else 0)
+        df = df.withColumn(f"_key{i}", F.coalesce(F.col(key), stand_in.cast(df.schema[key].dataType)))
+        df = df.withColumn(f"_null{i}", F.col(key).isNull())
+        names += [f"_key{i}", f"_null{i}"]
+    return df, names
+
+
+def _or_first(segment: Column) -> Column:
+    """Rows without an order value come before all others, in a segment of their own."""
+    return F.coalesce(segment.cast("long"), F.lit(-(2**63)))
+
+
 def _frame_end(inclusive: bool) -> int:
     return Window.currentRow if inclusive else -1
 
@@ -62,10 +80,9 @@ def keyed_prefix(
     if frame not in ("rows", "range"):
         raise ValueError("frame must be 'rows' or 'range'")
     order_cols = [_c(o) for o in order]
-    keys = list(keys)
     seg = "_seg"
     vals = {name: f"__v_{name}" for name in measures}
-    d = df.withColumn(seg, segment)
+    d, keys = _without_null_keys(df.withColumn(seg, _or_first(segment)), keys)
     for name, (_, value) in measures.items():
         d = d.withColumn(vals[name], value)
 
@@ -105,13 +122,8 @@ def keyed_prefix(
         agg = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum,
                "first": F.first}[kind]
         prefix_exprs.append(agg(s).over(w_seg).alias(f"__p_{name}"))
-    renamed = [F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)]
-    prefix = summary.select(*renamed, F.col(seg).alias("_pseg"), *prefix_exprs)
-
-    cond = [local[seg] == prefix["_pseg"]] + [
-        local[k].eqNullSafe(prefix[f"_pk_{i}"]) for i, k in enumerate(keys)
-    ]
-    joined = local.join(prefix, on=cond, how="left")
+    # Every segment has a summary.
+    joined = local.join(summary.select(*keys, seg, *prefix_exprs), [*keys, seg])
 
     out_cols = []
     for name, (kind, _) in measures.items():
@@ -229,20 +241,14 @@ def keyed_lag(
     segment.
     """
     order_cols = [_c(o) for o in order]
-    keys = list(keys)
-    d = df.withColumn("_seg", segment).withColumn("__lag_v", value)
+    d, keys = _without_null_keys(df.withColumn("_seg", _or_first(segment)).withColumn("__lag_v", value), keys)
     w = Window.partitionBy(*keys, "_seg").orderBy(*order_cols)
     d = d.withColumn("__lag_local", F.lag("__lag_v").over(w)).withColumn(
         "__lag_first", F.lag(F.lit(1)).over(w).isNull()
     )
     last = d.groupBy(*keys, "_seg").agg(F.max_by("__lag_v", F.struct(*order_cols)).alias("__lag_last"))
     w_seg = Window.partitionBy(*keys).orderBy("_seg")
-    prev = last.select(
-        *[F.col(k).alias(f"_lk_{i}") for i, k in enumerate(keys)],
-        F.col("_seg").alias("_lseg"),
-        F.lag("__lag_last").over(w_seg).alias("__lag_prev"),
-    )
-    cond = [d["_seg"] == prev["_lseg"]] + [d[k].eqNullSafe(prev[f"_lk_{i}"]) for i, k in enumerate(keys)]
-    j = d.join(prev, on=cond, how="left")
+    prev = last.select(*keys, "_seg", F.lag("__lag_last").over(w_seg).alias("__lag_prev"))
+    j = d.join(prev, [*keys, "_seg"])
     out = F.when(F.col("__lag_first"), F.col("__lag_prev")).otherwise(F.col("__lag_local"))
     return j.select(*[F.col(c) for c in df.columns], out.alias(out_col))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import basic, joins, patterns, running
+from tidemark.functions.groups import LargestValues, aggregate_rows
+from tidemark.operators import basic, joins, patterns
 from tidemark.sources.lines import parse_topic_reading
 from tidemark.sources.tables import login_events, order_events, page_actions, sensor_readings, topic_records
 
@@ -169,11 +170,9 @@ WHERE c.action = 'click' AND l.action = 'lookup'
 
 
 def top_two_amounts(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
-    """Per user key, the two largest action amounts with rank (several rows per group)."""
+    """Per user key, the two largest action amounts with rank, by a user's aggregate of several rows."""
     d = page_actions(spark, base_dir).select("user_key", "amount")
-    return running.top_k_per_key(d, "user_key", "amount", k).select(
-        "user_key", "amount", F.col("rank").cast("int")
-    )
+    return aggregate_rows(d, ["user_key"], LargestValues(k), "amount int, rank int")
 
 
 TOP_TWO_AMOUNTS_SQL = """

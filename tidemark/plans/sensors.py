@@ -11,9 +11,13 @@ returns; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.groups import process_windows
 from tidemark.functions.strings import scaled_string_hash
 from tidemark.functions.udfs import register_mean_aggregate, register_scaled_hash
 from tidemark.operators import basic, lateness, partitioning, running, timers, windows
@@ -319,16 +323,18 @@ GROUP BY sensor_id, {_duck_start('arrival_ms', 5000)}
 
 
 def mean_per_5s_window_with_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor and 5 s window, the mean over the window's rows with its bounds.
-
-    The mean is merged from partial sums and counts rather than by handing a
-    window's rows to one function, so a busy window never sits in memory.
-    """
-    out = _win5(_readings(spark, base_dir), F.avg("temperature"), "avg")
-    return out.select(
-        F.col("sensor_id").alias("id"), "avg",
-        F.col("window_start_ms").alias("start_ms"), F.col("window_end_ms").alias("end_ms"),
-    )
+    """Per sensor and 5 s window, a user function over the window's rows gives their mean with the bounds."""
+    readings = _readings(spark, base_dir).select(F.col("sensor_id").alias("id"), "arrival_ms", "temperature")
+    return process_windows(readings, "id", "arrival_ms", 5000, mean_with_bounds, "avg double, start_ms long, end_ms long")
+
+
+def mean_with_bounds(batches: Iterator[pa.RecordBatch], start_ms: int, end_ms: int) -> list[tuple]:
+    """The mean of a window's first column, read batch by batch."""
+    total, n = 0.0, 0
+    for batch in batches:
+        for value in batch.column(0).drop_null().to_pylist():
+            total, n = total + value, n + 1
+    return [(total / n if n else None, start_ms, end_ms)]
 
 
 MEAN_PER_5S_WINDOW_WITH_BOUNDS_SQL = f"""
