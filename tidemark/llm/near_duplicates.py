@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root, scratch_dir
+from tidemark.session import checkpoint_root, scratch_dir, share_package
 
 WORDS, BANDS, ROWS = 5, 40, 5
 #: Of 200 minima, a pair at 0.75 agrees on 150; fewer than 116 is 5.5 standard deviations away.
@@ -196,6 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept."""
     spark = docs.sparkSession
     checkpoint_root(spark)
+    share_package(spark)
     folder = scratch_dir(spark, "signatures")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signatures, SETS).write.parquet(folder)
     sets = spark.read.schema(SETS).parquet(folder)

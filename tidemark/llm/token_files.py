@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.vocabulary import default_vocabulary, text_slices, word_encoder
-from tidemark.session import scratch_dir
+from tidemark.session import scratch_dir, share_package
 
 NULL_ID = -(2**63)
 MANIFEST = "range int, path string, id_bytes int, n_docs long, n_tokens long"
@@ -75,6 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             schema=pa.schema([("range", pa.int32()), ("path", pa.string()), ("id_bytes", pa.int32()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]),
         )
 
+    share_package(docs.sparkSession)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

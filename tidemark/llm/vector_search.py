@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import share_package
+
 SHARD_ROWS, BLOCK_QUERIES, LEAF = 8_000, 4_000, 400
 FOUND = "query_id long, vec_id long, score double"
 
@@ -92,6 +94,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, slack: float = 1.0)
 
     Returns query_id, rank, vec_id and score. A query is not its own neighbour.
     """
+    share_package(vectors.sparkSession)
     usable = is_usable(F.col("embedding")) & F.col("vec_id").isNotNull()
     double = F.col("embedding").cast("array<double>")
     base = vectors.where(usable).select("vec_id", double.alias("embedding"))
