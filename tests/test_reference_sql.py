@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duckdb_over
-from tidemark.plans import events, keyed, landed, outputs, quality, reviews, sensors, text, visits
+from tidemark.plans import backlog, events, fleet, keyed, landed, outputs, quality, reviews, sensors, text, visits
+from tidemark.streaming import fleet as live_fleet
 from tidemark.streaming import jobs, lateness, topics
 
 BATCH_CASES = [
@@ -76,6 +77,12 @@ BATCH_CASES = [
     (visits.clicks_with_last_lookup, visits.CLICKS_WITH_LAST_LOOKUP_SQL),
     (reviews.suspected_breakins, reviews.SUSPECTED_BREAKINS_SQL),
     (reviews.payments_to_review, reviews.PAYMENTS_TO_REVIEW_SQL),
+    (reviews.logins_from_new_addresses, reviews.LOGINS_FROM_NEW_ADDRESSES_SQL),
+    (reviews.hourly_conversion, reviews.HOURLY_CONVERSION_SQL),
+    (fleet.freezing_spells, fleet.FREEZING_SPELLS_SQL),
+    (fleet.minute_series, fleet.MINUTE_SERIES_SQL),
+    (fleet.unusual_readings, fleet.UNUSUAL_READINGS_SQL),
+    (backlog.unread_records, backlog.UNREAD_RECORDS_SQL),
     (outputs.hourly_temperatures, outputs.HOURLY_TEMPERATURES_SQL),
     (outputs.readings_and_alerts, sensors.BELOW_ZERO_ROUTES_SQL),
     (outputs.window_counts_and_late_lines, keyed.WINDOW_COUNTS_WITH_LATE_LINES_SQL),
@@ -96,6 +103,8 @@ STREAM_CASES = [
     (jobs.validated_readings_ingested, landed.VALIDATED_READINGS_SQL),
     (jobs.topic_readings_resumable, events.TOPIC_READINGS_SQL),
     (lateness.late_readings_routed, lateness.LATE_READINGS_ROUTED_SQL),
+    (live_fleet.overview_per_window, live_fleet.OVERVIEW_PER_WINDOW_SQL),
+    (live_fleet.silent_sensors, live_fleet.SILENT_SENSORS_SQL),
 ]
 
 
