@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, scratch_dir
 
 BLANK = " \t\n\x0b\f\r"
 GAP = r"[\x20\x09-\x0D]+"
@@ -142,11 +142,14 @@ def judged(measured: DataFrame, basis: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (text, lang, source) that pass all rules.
 
-    Measures twice, once for the limits and once for the rows, so that no text is stored or shuffled.
+    Rows and measures are written once below the checkpoint folder, where they stay, since the result reads
+    them. Otherwise, Spark would measure texts again for each condition on their measures.
     """
-    checkpoint_root(docs.sparkSession)
-    basis = with_measures(docs.select("text", "lang", "source")).drop("text")
-    return judged(with_measures(docs), basis).where("_quality_kept").select(*docs.columns)
+    spark = docs.sparkSession
+    folder = scratch_dir(spark, "quality")
+    with_measures(docs).write.parquet(folder)
+    measured = spark.read.parquet(folder)
+    return judged(measured, measured).where("_quality_kept").select(*docs.columns)
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
