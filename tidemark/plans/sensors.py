@@ -445,10 +445,11 @@ FROM sensor_readings r JOIN w USING (arrival_ms)
 def tumbling_event_counts_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL group window: readings per sensor per 10 s event-time tumble under an
     ascending watermark; late readings are not counted."""
-    lateness.closed_window_counts(
-        _readings(spark, base_dir), "sensor_id", "ts_ms", "arrival_ms", 1, 10000
-    ).createOrReplaceTempView("sensor_tumble_counts")
-    return spark.sql("SELECT sensor_id AS id, cnt FROM sensor_tumble_counts")
+    judged = lateness.classify_window_lateness(_readings(spark, base_dir), "ts_ms", "arrival_ms", 1, 10000)
+    judged.where("status = 'on_time'").createOrReplaceTempView("punctual_readings")
+    return spark.sql(
+        "SELECT sensor_id AS id, count(*) AS cnt FROM punctual_readings GROUP BY sensor_id, ts_ms - pmod(ts_ms, 10000)"
+    )
 
 
 TUMBLING_EVENT_COUNTS_SQL_SQL = f"""
