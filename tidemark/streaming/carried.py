@@ -37,9 +37,9 @@ class BatchTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def write(self, name: str, batch_id: int, rows: DataFrame) -> None:
-        """What a micro-batch adds to a table; run again, it replaces what it wrote."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
+    def write(self, name: str, batch_id: int, rows: DataFrame, *by: str) -> None:
+        """What a micro-batch adds to a table, in folders ``by`` some columns; run again, it replaces what it wrote."""
+        rows.write.mode("overwrite").partitionBy(*by).parquet(f"{self.folder}/{name}/batch={batch_id}")
 
     def last(self, name: str, batch_id: int, schema: str) -> DataFrame:
         """What the micro-batch before ``batch_id`` wrote."""
@@ -49,7 +49,8 @@ class BatchTables:
 
     def all(self, name: str, schema: str) -> DataFrame:
         """What all micro-batches wrote."""
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/batch=*")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
+        return reader.parquet(f"{self.folder}/{name}/batch=*").drop("batch")
 
     def newest(self, batch_id: int, rows: DataFrame, time_col: str, ended: bool) -> tuple[int | None, int | None]:
         """The newest event time before and after a micro-batch; the end of the input is newer than any."""

@@ -339,38 +339,32 @@ def _append_processor_output(
     return spark.read.schema(output_schema).parquet(out)
 
 
-def rising_alerts_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 1000) -> DataFrame:
-    """Whole job: readings streamed in arrival order (restarted midway), rising
-    alerts from ``RisingAlert`` appended to an alert folder."""
-    from tidemark.streaming.processors import RisingAlert
+def _timer_chains(readings: DataFrame, purpose: str, delay_ms: int, rises_only: bool) -> DataFrame:
+    """Run readings, streamed in order of arrival, through timer chains per sensor, and return the firings."""
+    from tidemark.streaming.carried import BatchTables
+    from tidemark.streaming.chains import CHAIN, chain_writer
+
+    spark = tuned(readings.sparkSession)
+    tables = BatchTables(spark, scratch_dir(spark, purpose))
+    write = chain_writer(tables, delay_ms, rises_only)
+    replay(readings.select("sensor_id", "temperature", "arrival_ms", "reading_id"), "arrival_ms",
+        lambda s: s.writeStream.foreachBatch(write).option("checkpointLocation", f"{tables.folder}/checkpoint"),
+        eoi_times=("arrival_ms",),
+    )
+    return tables.all("chains", CHAIN).where("kind = 'fired'")
 
-    def build(stream: DataFrame) -> DataFrame:
-        s = stream.where(F.col("temperature").isNotNull() | F.col(EOI_COL))
-        return _processor_job(
-            s, "sensor_id", RisingAlert("temperature", "arrival_ms", "reading_id", delay_ms),
-            RisingAlert.OUTPUT, "arrival_ms", ["sensor_id", "temperature", "arrival_ms", "reading_id"],
-        )
 
-    return _append_processor_output(
-        spark, base_dir, sensor_readings(spark, base_dir), "arrival_ms",
-        "rising-alerts", build, RisingAlert.OUTPUT,
-    )
+def rising_alerts_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 1000) -> DataFrame:
+    """Whole job: readings streamed in arrival order (restarted midway, armed
+    timers kept), rising alerts appended to an alert folder."""
+    readings = sensor_readings(spark, base_dir).where("temperature IS NOT NULL")
+    return _timer_chains(readings, "rising-alerts", delay_ms, True).select("sensor_id", F.col("at_ms").alias("alert_ms"))
 
 
 def periodic_counts_streamed(spark: SparkSession, base_dir: str, delay_ms: int = 10000) -> DataFrame:
     """Per-sensor timer chain reporting all-time counts, kept in restartable state."""
-    from tidemark.streaming.processors import PeriodicCount
-
-    def build(stream: DataFrame) -> DataFrame:
-        return _processor_job(
-            stream, "sensor_id", PeriodicCount("arrival_ms", "reading_id", delay_ms),
-            PeriodicCount.OUTPUT, "arrival_ms", ["sensor_id", "arrival_ms", "reading_id"],
-        )
-
-    return _append_processor_output(
-        spark, base_dir, sensor_readings(spark, base_dir), "arrival_ms",
-        "periodic-counts", build, PeriodicCount.OUTPUT,
-    )
+    fired = _timer_chains(sensor_readings(spark, base_dir), "periodic-counts", delay_ms, False)
+    return fired.select("sensor_id", F.col("at_ms").alias("fire_ms"), "cnt")
 
 
 def failed_login_triples_streamed(spark: SparkSession, base_dir: str, limit_ms: int = 5000) -> DataFrame:

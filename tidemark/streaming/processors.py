@@ -1,18 +1,12 @@
-"""Stateful stream processors for timer chains and sequence patterns.
+"""Stateful stream processors for sequence patterns, windows and running values.
 
 All run under ``groupBy(key).transformWithStateInPandas`` in event-time mode.
 Rows of one key reach ``handleInputRows`` per micro-batch and unsorted, so
-each processor sorts them by ``(time, id)`` first. Two rules keep the stream
-result equal to the batch result:
-
-* Timer chains: a timer due at ``t`` fires before any row at ``t``. Rows of a
-  batch are handled before the engine's due timers, so a processor checks its
-  own armed deadline before each row and fires it inline; the engine timer
-  only covers keys that receive no later row.
-* Sequence patterns need rows in event-time order, but a stream delivers them
-  out of order. ``OrderedRelease`` buffers rows in list state and releases
-  them, sorted, once the watermark has passed them; a timer at the earliest
-  buffered time makes the release happen even when the key gets no new rows.
+each processor sorts them by ``(time, id)`` first. Sequence patterns need rows
+in event-time order, but a stream delivers them out of order. ``OrderedRelease``
+buffers rows in list state and releases them, sorted, once the watermark has
+passed them; a timer at the earliest buffered time makes the release happen even
+when the key gets no new rows.
 
 Rows flagged by the end-of-input marker column are skipped; the marker only
 advances the watermark. Input column names must not start with an underscore:
@@ -79,108 +73,6 @@ def _real_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="mergesort")
 
 
-class RisingAlert(StatefulProcessor):
-    """Alert when a key's value keeps rising for ``delay_ms`` without a fall.
-
-    State: the previous value and the armed deadline. Input columns: the
-    value, the arrival time and an id (tie-breaker); rows with a null value
-    must be filtered out before.
-    """
-
-    OUTPUT = T.StructType([T.StructField("sensor_id", T.StringType()), T.StructField("alert_ms", T.LongType())])
-
-    def __init__(self, value_col: str, time_col: str, id_col: str, delay_ms: int):
-        self.value_col, self.time_col, self.id_col, self.delay = value_col, time_col, id_col, delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(
-            "rising", T.StructType([T.StructField("prev", T.DoubleType()), T.StructField("due", T.LongType())])
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _real_rows(rows, [self.time_col, self.id_col])
-        if pdf.empty:
-            return
-        prev, due = self.state.get() if self.state.exists() else (None, None)
-        alerts = []
-        for a, v in zip(pdf[self.time_col].tolist(), pdf[self.value_col].tolist()):
-            if due is not None and due <= a:
-                alerts.append(due)
-                self.handle.deleteTimer(due)
-                due = None
-            if prev is not None:
-                if v > prev and due is None:
-                    due = a + self.delay
-                    self.handle.registerTimer(due)
-                elif v < prev and due is not None:
-                    self.handle.deleteTimer(due)
-                    due = None
-            prev = v
-        self.state.update((prev, due))
-        if alerts:
-            yield pd.DataFrame({"sensor_id": [key[0]] * len(alerts), "alert_ms": alerts})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        prev, due = self.state.get()
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        if due is not None and due == fired:
-            self.state.update((prev, None))
-            yield pd.DataFrame({"sensor_id": [key[0]], "alert_ms": [fired]})
-
-    def close(self) -> None:
-        pass
-
-
-class PeriodicCount(StatefulProcessor):
-    """A row arms a timer at ``time + delay`` unless one is armed; the timer
-    reports the key's all-time row count and disarms. State: count, deadline."""
-
-    OUTPUT = T.StructType([
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("fire_ms", T.LongType()),
-        T.StructField("cnt", T.LongType()),
-    ])
-
-    def __init__(self, time_col: str, id_col: str, delay_ms: int):
-        self.time_col, self.id_col, self.delay = time_col, id_col, delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(
-            "periodic", T.StructType([T.StructField("cnt", T.LongType()), T.StructField("due", T.LongType())])
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _real_rows(rows, [self.time_col, self.id_col])
-        if pdf.empty:
-            return
-        cnt, due = self.state.get() if self.state.exists() else (0, None)
-        fires, counts = [], []
-        for a in pdf[self.time_col].tolist():
-            if due is not None and due <= a:
-                fires.append(due), counts.append(cnt)
-                self.handle.deleteTimer(due)
-                due = None
-            if due is None:
-                due = a + self.delay
-                self.handle.registerTimer(due)
-            cnt += 1
-        self.state.update((cnt, due))
-        if fires:
-            yield pd.DataFrame({"sensor_id": [key[0]] * len(fires), "fire_ms": fires, "cnt": counts})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        cnt, due = self.state.get()
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        if due is not None and due == fired:
-            self.state.update((cnt, None))
-            yield pd.DataFrame({"sensor_id": [key[0]], "fire_ms": [fired], "cnt": [cnt]})
-
-    def close(self) -> None:
-        pass
-
-
 class OrderedRelease(StatefulProcessor):
     """Buffer a key's rows until the watermark passes them, then hand them to
     ``on_events`` sorted by ``(time, id)``.
