@@ -34,3 +34,9 @@ def test_rising_alerts_wherever_batches_are_cut(spark, cuts):
     values = [(0, 10), (300, 11), (600, 11), (900, 12), (1200, 13), (1500, 14), (1800, 9)]
     readings = [("a", t, i, float(v)) for i, (t, v) in enumerate(values)] + [("b", 100, 8, 1.0), ("b", 200, 9, 2.0)]
     assert [row[:2] for row in _fired(spark, readings, cuts, 1000, True)] == [("a", 1300), ("b", 1200)]
+
+
+@pytest.mark.parametrize("cuts", [[], [4000, 10_000, 26_000]])
+def test_periodic_counts_wherever_batches_are_cut(spark, cuts):
+    readings = [("a", t * 1000, i, None) for i, t in enumerate([0, 4, 9, 25, 30])]
+    assert _fired(spark, readings, cuts, 10_000, False) == [("a", 10_000, 3), ("a", 35_000, 5)]
