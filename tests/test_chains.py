@@ -1,4 +1,4 @@
-"""Timer chains on streams: the same however the input is cut, with hot keys walked in one pass."""
+"""Timer chains and failed logins on streams: the same however the input is cut, with hot keys walked in one pass."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.session import scratch_dir
 from tidemark.sources.streams import EOI_COL
 from tidemark.streaming.carried import BatchTables
-from tidemark.streaming.chains import CHAIN, chain_writer
+from tidemark.streaming.chains import CHAIN, chain_writer, failed_login_writer
 
 READINGS = "sensor_id string, arrival_ms long, reading_id long, temperature double"
 
@@ -40,3 +40,15 @@ def test_rising_alerts_wherever_batches_are_cut(spark, cuts):
 def test_periodic_counts_wherever_batches_are_cut(spark, cuts):
     readings = [("a", t * 1000, i, None) for i, t in enumerate([0, 4, 9, 25, 30])]
     assert _fired(spark, readings, cuts, 10_000, False) == [("a", 10_000, 3), ("a", 35_000, 5)]
+
+
+@pytest.mark.parametrize("cuts", [[], [1000, 2000, 3000, 6500]])
+def test_failed_logins_wherever_batches_are_cut(spark, cuts):
+    # Made-up logins: a run of four failures, then two that a success and a pause keep apart.
+    logins = [(i, "u", t, fail, None) for i, (t, fail) in enumerate(
+        [(0, True), (1000, True), (2000, True), (4999, True), (6000, False), (6500, True), (7000, True), (11_500, True)])]
+    tables = BatchTables(spark, scratch_dir(spark, "logins-test"))
+    schema = "event_id long, user_id string, event_ms long, is_fail boolean, ip_addr string"
+    _in_batches(spark, failed_login_writer(tables, 5000), logins, schema, "event_ms", cuts)
+    found = tables.all("matches", "first_event_id long, third_event_id long").collect()
+    assert sorted(tuple(row) for row in found) == [(0, 2), (1, 3)]

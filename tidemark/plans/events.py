@@ -15,13 +15,12 @@ from tidemark.sources.lines import parse_topic_reading
 from tidemark.sources.tables import login_events, order_events, page_actions, sensor_readings, topic_records
 
 
-def failed_login_triples(spark: SparkSession, base_dir: str, limit_ms: int = 5000) -> DataFrame:
-    """Three directly consecutive failed logins of one user within 5 s."""
-    d = login_events(spark, base_dir)
+def consecutive_failures(logins: DataFrame, limit_ms: int, *of_last: str) -> DataFrame:
+    """Three directly consecutive failed logins of one user in less than ``limit_ms``, with columns ``of_last`` of the third."""
     fail = F.col("is_fail")
     m = patterns.consecutive_matches(
-        d, "user_id", "event_ms", "event_id", [fail, fail, fail], limit_ms,
-        carry=["event_id", "ip_addr", "event_ms"],
+        logins, "user_id", "event_ms", "event_id", [fail, fail, fail], limit_ms,
+        carry=["event_id", "ip_addr", "event_ms", *of_last],
     )
     return m.select(
         "user_id",
@@ -33,9 +32,15 @@ def failed_login_triples(spark: SparkSession, base_dir: str, limit_ms: int = 500
         F.col("step3_ip_addr").alias("third_ip"),
         F.col("step1_event_ms").alias("first_ms"),
         F.col("step3_event_ms").alias("last_ms"),
+        *[F.col(f"step3_{c}").alias(c) for c in of_last],
     )
 
 
+def failed_login_triples(spark: SparkSession, base_dir: str, limit_ms: int = 5000) -> DataFrame:
+    """Three directly consecutive failed logins of one user within 5 s."""
+    return consecutive_failures(login_events(spark, base_dir), limit_ms)
+
+
 FAILED_LOGIN_TRIPLES_SQL = """
 WITH o AS (
   SELECT user_id, event_id, ip_addr, event_ms, is_fail,

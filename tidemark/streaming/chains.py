@@ -1,4 +1,4 @@
-"""Timer chains on streams, with what they carry over kept in tables.
+"""Timer chains and runs of events on streams, with what they carry over kept in tables.
 
 A timer chain arms a timer only when none is armed, so each step depends on the one
 before. One pass over a micro-batch, sorted by key and time, walks all chains; the
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.timers import scan_sorted_partitions
+from tidemark.plans.events import consecutive_failures
 from tidemark.streaming.carried import BatchTables, split_end
 
 # When a timer is due that isn't armed.
@@ -88,3 +89,23 @@ def chain_writer(tables: BatchTables, delay_ms: int, rises_only: bool) -> Callab
         tables.write("chains", batch_id, chains, "kind")
 
     return write
+
+
+def failed_login_writer(tables: BatchTables, limit_ms: int) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of three consecutive failed logins of a user within ``limit_ms``, by event time.
+
+    A match that ends in a later micro-batch began less than ``limit_ms`` before its end, so only the logins of that
+    last stretch are carried over.
+    """
+    schema = "event_id long, user_id string, event_ms long, is_fail boolean, ip_addr string, fresh boolean"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived, ended = split_end(batch)
+        _, newest = tables.newest(batch_id, arrived, "event_ms", ended)
+        fresh = arrived.select("event_id", "user_id", "event_ms", "is_fail", "ip_addr", F.lit(True).alias("fresh"))
+        logins = tables.last("open", batch_id, schema).unionByName(fresh)
+        still_open = F.col("event_ms") > F.lit(None if newest is None else newest - limit_ms).cast("long")
+        tables.write("open", batch_id, logins.where(still_open).withColumn("fresh", F.lit(False)))
+        tables.write("matches", batch_id, consecutive_failures(logins, limit_ms, "fresh").where("fresh").drop("fresh"))
+
+    return write

@@ -368,21 +368,19 @@ def periodic_counts_streamed(spark: SparkSession, base_dir: str, delay_ms: int =
 
 
 def failed_login_triples_streamed(spark: SparkSession, base_dir: str, limit_ms: int = 5000) -> DataFrame:
-    """Whole job: login events streamed (restarted midway, partial matches kept
-    in state), three consecutive failures within 5 s appended as alerts."""
+    """Whole job: login events streamed (restarted midway, partial matches
+    kept), three consecutive failures within 5 s appended as alerts."""
     from tidemark.sources.tables import login_events
-    from tidemark.streaming.processors import FailedLoginRuns
-
-    def build(stream: DataFrame) -> DataFrame:
-        return _processor_job(
-            stream, "user_id", FailedLoginRuns(limit_ms), FailedLoginRuns.OUTPUT, "event_ms",
-            ["user_id", "event_ms", "event_id", "is_fail", "ip_addr"],
-        )
+    from tidemark.streaming.carried import BatchTables
+    from tidemark.streaming.chains import failed_login_writer
 
-    return _append_processor_output(
-        spark, base_dir, login_events(spark, base_dir), "event_ms",
-        "failed-logins", build, FailedLoginRuns.OUTPUT,
-    )
+    tuned(spark)
+    tables = BatchTables(spark, scratch_dir(spark, "failed-logins"))
+    write = failed_login_writer(tables, limit_ms)
+    replay(login_events(spark, base_dir), "event_ms",
+        lambda s: s.writeStream.foreachBatch(write).option("checkpointLocation", f"{tables.folder}/checkpoint"))
+    return tables.all("matches", "user_id string, first_event_id long, second_event_id long, third_event_id long, "
+                      "first_ip string, second_ip string, third_ip string, first_ms long, last_ms long")
 
 
 def route_writer(route_col: str, folders: dict[str, str]):

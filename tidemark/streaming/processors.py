@@ -160,44 +160,6 @@ class OrderedRelease(StatefulProcessor):
         pass
 
 
-class FailedLoginRuns(OrderedRelease):
-    """Three directly consecutive failed logins of one user within ``limit_ms``.
-    Match state: the last two released events of the user."""
-
-    FIELDS = T.StructType([
-        T.StructField("event_ms", T.LongType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("is_fail", T.BooleanType()),
-        T.StructField("ip_addr", T.StringType()),
-    ])
-    MATCH_STATE = schema_of(
-        "p1_ms long, p1_id long, p1_fail boolean, p1_ip string, "
-        "p2_ms long, p2_id long, p2_fail boolean, p2_ip string"
-    )
-    OUTPUT = schema_of(
-        "user_id string, first_event_id long, second_event_id long, third_event_id long, "
-        "first_ip string, second_ip string, third_ip string, first_ms long, last_ms long"
-    )
-
-    def __init__(self, limit_ms: int = 5000):
-        self.limit = limit_ms
-
-    def on_events(self, key, events, state):
-        recent = []
-        if state is not None:
-            flat = tuple(state)
-            recent = [tuple(flat[i:i + 4]) for i in (0, 4) if flat[i] is not None]
-        out = []
-        for e in events:
-            recent = (recent + [tuple(e)])[-3:]
-            if len(recent) == 3 and all(r[2] for r in recent) and recent[2][0] - recent[0][0] < self.limit:
-                a, b, c = recent
-                out.append((key[0], a[1], b[1], c[1], a[3], b[3], c[3], a[0], c[0]))
-        last_two = recent[-2:]
-        padded = [(None, None, None, None)] * (2 - len(last_two)) + last_two
-        return out, tuple(v for e in padded for v in e)
-
-
 class PaymentTimeout(OrderedRelease):
     """A ``create`` directly followed by ``pay`` within ``limit_ms`` is paid;
     otherwise, when the next event comes at or after create + limit or never,
