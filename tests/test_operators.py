@@ -256,3 +256,13 @@ def test_followed_within_over_copies(spark):
     out = patterns.followed_within(d, "order_id", "ms", "id", start, end, 10000)
     got = sorted(_rows(out, "order_id", "status", "event_ms"))
     assert got == [("o", "matched", 3000), ("p", "matched", 1000), ("p", "timeout", 11000)]
+
+
+def test_large_layouts_share_a_partition_id_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 2 == 0, "hub").otherwise("other").alias("k"))
+    laid_out = partitioning.custom_partition(rows, "k", {"hub": 2}, 4)
+    tasks = laid_out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("partition_id").alias("ids")).collect()
+    assert sum(t.n for t in tasks) == 2000 and max(t.n for t in tasks) < 200
+    assert {t.ids for t in tasks} == {1}
+    assert laid_out.where("k = 'hub' AND partition_id <> 2").isEmpty()
