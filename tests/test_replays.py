@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_dir
+from tidemark.sources import streams
 from tidemark.sources.streams import UpsertTable, slice_cuts, slice_number
 from tidemark.streaming.jobs import append_to_folder, replay
 
@@ -30,6 +31,14 @@ def test_a_replay_reads_the_table_as_often_for_many_slices(spark):
     assert reads[0] == reads[1]
 
 
+def test_no_task_sorts_a_large_part_of_a_replayed_table(spark, monkeypatch):
+    monkeypatch.setattr(streams, "ROWS_PER_TASK", 100)
+    folder = scratch_dir(spark, "replay-test")
+    streams.stage_slices(spark.range(5000), "id", 2, folder)
+    sizes = [r["count"] for r in spark.read.parquet(folder).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 500
+
+
 def test_slices_are_even_when_rows_bunch(spark):
     burst = spark.range(10_000).select((F.lit(5_000_000) + F.col("id") % 1_000).alias("t"))
     rows = burst.union(spark.range(100).select((F.col("id") * 100_000).alias("t"))).union(spark.sql("SELECT CAST(NULL AS LONG)"))

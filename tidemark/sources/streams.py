@@ -36,6 +36,13 @@ END_OF_TIME_MS = 9_000_000_000_000_000
 # Most files of a stored table in a micro-batch, and about the most rows of a replayed one for each core.
 FILES_PER_BATCH = 64
 ROWS_PER_CORE = 2_500_000
+# About the most rows that one task sorts or compares where a step holds them in memory.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """As many tasks as the session's shuffles have, and more for a table of very many rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
 
 
 def watermark_time(ms_col: str) -> Column:
@@ -108,7 +115,7 @@ def stage_slices(df: DataFrame, order_col: str, least: int, staging_dir: str) ->
     """Write all slices of ``df`` below ``staging_dir`` in one job, and return their number."""
     cuts = slice_cuts(df, order_col, least)
     # Ranges of the order column hold few slices each, so there are few files, and a large slice has many writers.
-    ordered = df.withColumn(EOI_COL, F.lit(False)).repartitionByRange(order_col)
+    ordered = df.withColumn(EOI_COL, F.lit(False)).repartitionByRange(tasks_for(df.sparkSession, df.count()), order_col)
     ordered.withColumn("_slice", slice_number(F.col(order_col), cuts)).write.partitionBy("_slice").parquet(staging_dir)
     return len(cuts) + 1
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.operators.windows import tumbling_start
 from tidemark.plans.fleet import HOUR_MS, clean_sensor_id, finite
 from tidemark.session import scratch_dir, tuned
-from tidemark.sources.streams import UpsertTable
+from tidemark.sources.streams import UpsertTable, tasks_for
 from tidemark.sources.tables import sensor_readings
 from tidemark.streaming.carried import BatchTables, split_end
 from tidemark.streaming.jobs import replay
@@ -30,10 +30,10 @@ class SeenReadings:
     def add(self, readings: DataFrame, batch_id: int) -> list[int]:
         """Store a micro-batch's readings, and return their hours. Run again, it replaces what it wrote."""
         placed = readings.withColumns({"hour": F.floor(F.col("window_start_ms") / HOUR_MS), "batch": F.lit(batch_id)})
-        hours = [row[0] for row in placed.select("hour").distinct().collect()]
-        ranges = placed.repartitionByRange("window_start_ms")
+        rows = {row["hour"]: row["count"] for row in placed.groupBy("hour").count().collect()}
+        ranges = placed.repartitionByRange(tasks_for(self.spark, sum(rows.values())), "window_start_ms")
         ranges.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(self.folder)
-        return hours
+        return list(rows)
 
     def of(self, hours: list[int], schema: str) -> DataFrame:
         """The stored readings of some hours; no other hour is read or listed."""
@@ -57,8 +57,10 @@ def overview_writer(spark: SparkSession, folder: str, table: UpsertTable, size_m
             "reading_id", clean_sensor_id().alias("sensor_id"), finite("temperature").alias("temperature"),
             tumbling_start("ts_ms", size_ms).alias("window_start_ms"))
         hours = seen.add(arrived, batch_id)
-        changed = seen.of(hours, schema).join(arrived.select("window_start_ms").distinct(), "window_start_ms", "left_semi")
-        per_sensor = changed.dropDuplicates(["reading_id"]).groupBy("window_start_ms", "sensor_id").agg(
+        stored = seen.of(hours, schema)
+        changed = stored.join(arrived.select("window_start_ms").distinct(), "window_start_ms", "left_semi")
+        # Dealt out before copies are dropped, or each task would hold all readings of the files it reads.
+        per_sensor = changed.repartition(tasks_for(spark, stored.count()), "reading_id").dropDuplicates(["reading_id"]).groupBy("window_start_ms", "sensor_id").agg(
             F.count("*").alias("readings"), F.min("temperature").alias("coldest"))
         coldest = F.min(F.when(F.col("coldest").isNotNull(), F.struct("coldest", "sensor_id")))
         rows = per_sensor.groupBy("window_start_ms").agg(
