@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.strings import jvm_split, scaled_string_hash, utf16_length
-from tidemark.operators import basic, gate, joins, lateness, patterns, running, text, timers, windows
+from tidemark.operators import basic, gate, joins, lateness, partitioning, patterns, running, text, timers, windows
 from tidemark.sources import lines, streams
 
 
