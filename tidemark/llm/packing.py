@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.vocabulary import default_vocabulary, text_slices, word_encoder
+from tidemark.llm.vocabulary import default_vocabulary, small_batches, word_encoder
 from tidemark.session import share_package
 
 BLOCK = 512
@@ -83,9 +83,9 @@ def pack_documents(
             return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names=[c.split()[0] for c in PIECES.split(", ")])
 
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in text_slices(texts):
-                for name, ids in zip(names[a:b], encoder.encode(texts[a:b])):
+            for part in small_batches(batch, 1):
+                names, texts = (column.to_pylist() for column in part.columns)
+                for name, ids in zip(names, encoder.encode(texts)):
                     held.append((name, np.frombuffer(ids + end, encoder.dtype), 0))
                     n_held += len(held[-1][1])
                     if n_held >= BLOCK * length:

@@ -10,19 +10,25 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 LONG_WORD = 200
+#: About what a dictionary takes for an entry, besides the key and the value.
+ENTRY_BYTES = 100
 LATIN_TEXT = re.compile("[\t-\r -~¡-ÿ]*")
 
 
 class WordEncoder:
-    """Little-endian unsigned ids of whole texts; remembers at most ``memory_bytes`` of words."""
+    """Little-endian unsigned ids of whole texts; words it remembers take about ``memory_bytes`` of memory at most."""
 
-    def __init__(self, vocabulary: str, memory_bytes: int = 40_000_000):
+    def __init__(self, vocabulary: str, memory_bytes: int = 50_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -63,7 +69,7 @@ class WordEncoder:
             found[word] = b"".join([ids[p] if p in ids else self.known[p] for p in own])
         kept = {w: i for w, i in (ids | found).items() if len(w) <= LONG_WORD}
         self.known |= kept
-        self.held += sum(map(len, kept)) + sum(map(len, kept.values()))
+        self.held += sum(map(sys.getsizeof, kept)) + sum(map(sys.getsizeof, kept.values())) + ENTRY_BYTES * len(kept)
         if len(kept) < len(ids | found):
             return [b"".join([found[w] if w in found else self.known[w] for w in ws]) for ws in parts]
         return [b"".join(map(self.known.__getitem__, ws)) for ws in parts]
@@ -119,3 +125,11 @@ def text_slices(texts: list[str | None], limit: int = 2_000_000):
             start, held = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def small_batches(batch: pa.RecordBatch, column: int, limit: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """All rows of a batch in parts of about ``limit`` bytes of text each, so that few texts are Python objects at once."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64) // limit
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for a, b in zip(edges, edges[1:]):
+        yield batch.slice(a, b - a)
