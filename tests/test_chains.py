@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_dir
 from tidemark.sources.streams import EOI_COL
 from tidemark.streaming.carried import BatchTables
-from tidemark.streaming.chains import CHAIN, chain_writer, failed_login_writer
+from tidemark.streaming.chains import CHAIN, NEVER_MS, chain_writer, failed_login_writer, walk_chains
 
 READINGS = "sensor_id string, arrival_ms long, reading_id long, temperature double"
 
@@ -42,6 +43,15 @@ def test_periodic_counts_wherever_batches_are_cut(spark, cuts):
     assert _fired(spark, readings, cuts, 10_000, False) == [("a", 10_000, 3), ("a", 35_000, 5)]
 
 
+def test_chains_of_many_sensors_are_walked_side_by_side():
+    # In order of time alone, which is cheaper to sort by; "a" comes with an armed timer and two earlier rows.
+    rows = [("a", -NEVER_MS, 400, 2, 1.0), ("b", 0, 0, 0, 1.0), ("a", 100, 0, 0, 1.0), ("b", 300, 0, 0, 1.0), ("a", 500, 0, 0, 1.0), ("b", 900, 0, 0, 1.0)]
+    frames = [pd.DataFrame(part, columns=["sensor_id", "at_ms", "due_ms", "cnt", "value"]) for part in (rows[:4], rows[4:])]
+    found = [row for frame in walk_chains(500, False, 1000)(iter(frames)) for row in frame.itertuples()]
+    assert sorted((r.sensor_id, r.at_ms, r.cnt) for r in found if r.kind == "fired") == [("a", 400, 3), ("a", 1000, 4), ("b", 500, 2)]
+    assert sorted((r.sensor_id, r.at_ms, r.cnt) for r in found if r.kind == "state") == [("a", NEVER_MS, 4), ("b", 1400, 3)]
+
+
 @pytest.mark.parametrize("cuts", [[], [1000, 2000, 3000, 6500]])
 def test_failed_logins_wherever_batches_are_cut(spark, cuts):
     # Made-up logins: a run of four failures, then two that a success and a pause keep apart.

@@ -1,23 +1,25 @@
 """Timer chains and runs of events on streams, with what they carry over kept in tables.
 
 A timer chain arms a timer only when none is armed, so each step depends on the one
-before. One pass over a micro-batch, sorted by key and time, walks all chains; the
-state of each key comes first among its rows. What a key carries to the next
-micro-batch is one row in ``BatchTables``, so a job that was stopped goes on from there.
-Rows must come in order of time from one micro-batch to the next.
+before. One pass over a micro-batch in order of time walks the chains of all keys of a
+task side by side; sorting by time alone is several times cheaper than by key and time.
+What a key carries to the next micro-batch is one row in ``BatchTables``, so a job that
+was stopped goes on from there. Rows must come in order of time from one micro-batch to
+the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.operators.timers import scan_sorted_partitions
 from tidemark.plans.events import consecutive_failures
+from tidemark.session import ship_python_code
+from tidemark.sources.streams import tasks_for
 from tidemark.streaming.carried import BatchTables, split_end
 
 # When a timer is due that isn't armed.
@@ -27,41 +29,37 @@ CHAIN = "sensor_id string, at_ms long, cnt long, value double, kind string"
 
 
 def walk_chains(delay_ms: int, rises_only: bool, now_ms: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A scan over sorted rows that gives the firings of every key's timers, and the key's state after its last row.
+    """A scan over rows in order of time that gives the firings of every key's timers, and each key's state at the end.
 
     A row arms a timer ``delay_ms`` ahead unless one is armed. With ``rises_only``, only a value above the last one
     does, and one below it disarms the timer. A timer fires before any row at its instant, and if it is due by ``now_ms``.
+    Carried states come first, at ``-NEVER_MS``. Memory holds three numbers for each key of the task.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, due, cnt, last, started = None, NEVER_MS, 0, float("nan"), False
+        new = (NEVER_MS, 0, float("nan"))
+        chains: dict[str | None, tuple[int, int, float]] = {}
         for pdf in batches:
-            out: list[tuple] = []
-            columns = [pdf[c].tolist() for c in ("sensor_id", "fresh", "at_ms", "cnt", "value")]
-            for k, fresh, at, before, value in zip(*columns):
-                if k != key or not started:
-                    if started:
-                        out += ended(key, due, cnt, last)
-                    key, due, cnt, last, started = k, NEVER_MS, 0, float("nan"), True
-                if not fresh:
-                    due, cnt, last = at, before, value
+            fired: list[tuple] = []
+            columns = [pdf[c].tolist() for c in ("sensor_id", "at_ms", "due_ms", "cnt", "value")]
+            for key, at, carried_due, carried_cnt, value in zip(*columns):
+                if at == -NEVER_MS:
+                    chains[key] = carried_due, carried_cnt, value
                     continue
+                due, cnt, last = chains.get(key, new)
                 if due <= at:
-                    out.append((key, due, cnt, None, "fired"))
+                    fired.append((key, due, cnt, None, "fired"))
                     due = NEVER_MS
                 if rises_only and value < last:
                     due = NEVER_MS
                 elif due == NEVER_MS and (value > last or not rises_only):
                     due = at + delay_ms
-                cnt, last = cnt + 1, value
-            yield frame(out)
-        if started:
-            yield frame(ended(key, due, cnt, last))
-
-    def ended(key: str | None, due: int, cnt: int, last: float) -> list[tuple]:
-        if due > now_ms:
-            return [(key, due, cnt, last, "state")]
-        return [(key, due, cnt, None, "fired"), (key, NEVER_MS, cnt, last, "state")]
+                chains[key] = due, cnt + 1, value
+            if fired:
+                yield frame(fired)
+        for some in batched(chains.items(), 100_000):
+            yield frame([(key, due, cnt, None, "fired") for key, (due, cnt, _) in some if due <= now_ms])
+            yield frame([(key, due if due > now_ms else NEVER_MS, cnt, last, "state") for key, (due, cnt, last) in some])
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(rows, columns=["sensor_id", "at_ms", "cnt", "value", "kind"])
@@ -78,15 +76,20 @@ def chain_writer(tables: BatchTables, delay_ms: int, rises_only: bool) -> Callab
     def write(batch: DataFrame, batch_id: int) -> None:
         arrived, ended = split_end(batch)
         _, now = tables.newest(batch_id, arrived, "arrival_ms", ended)
-        carried = tables.last("chains", batch_id, CHAIN).where("kind = 'state'").select(
-            "sensor_id", F.lit(False).alias("fresh"), "at_ms", F.lit(None).cast("long").alias("reading_id"), "cnt", "value")
+        states = tables.last("chains", batch_id, CHAIN).where("kind = 'state'")
+        carried = states.select(
+            "sensor_id", F.lit(-NEVER_MS).alias("at_ms"), F.lit(None).cast("long").alias("reading_id"),
+            F.col("at_ms").alias("due_ms"), "cnt", "value")
+        none = F.lit(0).cast("long")
         rows = arrived.where("arrival_ms IS NOT NULL").select(
-            "sensor_id", F.lit(True).alias("fresh"), F.col("arrival_ms").alias("at_ms"), "reading_id",
-            F.lit(0).cast("long").alias("cnt"), F.col("temperature").alias("value"))
+            "sensor_id", F.col("arrival_ms").alias("at_ms"), "reading_id",
+            none.alias("due_ms"), none.alias("cnt"), F.col("temperature").alias("value"))
+        ship_python_code()
+        parts = carried.unionByName(rows).repartition(tasks_for(tables.spark, states.count()), "sensor_id")
+        # Time comes first: it settles nearly every comparison without a look at the rows.
+        in_order = parts.sortWithinPartitions("at_ms", "reading_id").drop("reading_id")
         scan = walk_chains(delay_ms, rises_only, -NEVER_MS if now is None else now)
-        chains = scan_sorted_partitions(
-            carried.unionByName(rows), ["sensor_id"], ["fresh", "at_ms", "reading_id"], scan, T.StructType.fromDDL(CHAIN))
-        tables.write("chains", batch_id, chains, "kind")
+        tables.write("chains", batch_id, in_order.mapInPandas(scan, CHAIN), "kind")
 
     return write
 
