@@ -78,17 +78,18 @@ def landed_stream(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
-def slice_cuts(df: DataFrame, order_col: str, least: int, rows_per_slice: int | None = None) -> list[int]:
+def slice_cuts(df: DataFrame, order_col: str, least: int, rows_per_slice: int | None = None, rows: int | None = None) -> list[int]:
     """Values of ``order_col`` that cut ``df`` into slices of about equal size, however its rows bunch.
 
     There are at least ``least`` slices (if there are as many values), and more for
     a table of more than ``rows_per_slice`` rows each. By default a slice grows with
-    the cluster, so the number of slices doesn't.
+    the cluster, so the number of slices doesn't. ``rows`` is the size of ``df``, if known.
     """
     rows_per_slice = rows_per_slice or ROWS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
-    slices = max(least, -(-df.count() // rows_per_slice))
+    slices = max(least, -(-(df.count() if rows is None else rows) // rows_per_slice))
     shares = [i / slices for i in range(1, slices)]
-    found = df.agg(F.percentile_approx(order_col, shares), F.min(order_col)).first() if shares else (None, None)
+    # A cut is off by a hundredth of a slice at most.
+    found = df.agg(F.percentile_approx(order_col, shares, 100 * slices), F.min(order_col)).first() if shares else (None, None)
     # The first slice ends after the lowest value at the earliest.
     return sorted({int(cut) for cut in found[0] or [] if cut > found[1]})
 
@@ -113,9 +114,10 @@ def slice_ranges(df: DataFrame, order_col: str, least: int) -> list[Column]:
 
 def stage_slices(df: DataFrame, order_col: str, least: int, staging_dir: str) -> int:
     """Write all slices of ``df`` below ``staging_dir`` in one job, and return their number."""
-    cuts = slice_cuts(df, order_col, least)
+    rows = df.count()
+    cuts = slice_cuts(df, order_col, least, rows=rows)
     # Ranges of the order column hold few slices each, so there are few files, and a large slice has many writers.
-    ordered = df.withColumn(EOI_COL, F.lit(False)).repartitionByRange(tasks_for(df.sparkSession, df.count()), order_col)
+    ordered = df.withColumn(EOI_COL, F.lit(False)).repartitionByRange(tasks_for(df.sparkSession, rows), order_col)
     ordered.withColumn("_slice", slice_number(F.col(order_col), cuts)).write.partitionBy("_slice").parquet(staging_dir)
     return len(cuts) + 1
 
