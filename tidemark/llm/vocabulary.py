@@ -2,7 +2,8 @@
 
 The vocabulary files drop white space before they merge, so no token spans two
 words and the ids of a text are the ids of its words in a row. ``WordEncoder``
-therefore asks the library for each distinct word once and reuses the ids.
+therefore asks the library for each distinct word once and reuses the ids. When its
+memory is full, it forgets all words but those that it has just met again.
 """
 
 from __future__ import annotations
@@ -36,9 +37,13 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: The model's symbols for each Latin character; those past ASCII have two.
+        self.symbols = [chr(code) if code < 128 else as_symbols.pre_tokenize_str(chr(code))[0][0] for code in range(256)]
         largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
+        #: The bytes of each id.
+        self.packed = [id_.tobytes() for id_ in np.arange(largest + 1, dtype=self.dtype)]
         self.memory_bytes = memory_bytes
         self.known: dict[str | bytes, bytes] = {}
         self.held = 0
@@ -55,25 +60,37 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``; a null text has none."""
-        if self.held > self.memory_bytes:
-            self.known, self.held = {}, 0
         parts = [self._words(text or "") for text in texts]
-        new = set().union(*parts).difference(self.known)
+        met = set().union(*parts)
+        new = met.difference(self.known)
+        if self.held > self.memory_bytes:
+            self.known = {w: self.known[w] for w in met.difference(new)}
+            self.held = self._size(self.known)
         raw = [w for w in new if isinstance(w, bytes)]
+        new.difference_update(raw)
         found: dict[str | bytes, bytes] = dict(zip(raw, self._word_ids(raw)))
-        # A word of letters only is one piece; any other is split by the vocabulary's pattern.
-        split = {w: (w,) if w.isalpha() else self.piece_pattern.findall(w) for w in new if isinstance(w, str)}
-        pieces = list({p for ps in split.values() for p in ps}.difference(self.known))
-        ids = dict(zip(pieces, self._piece_ids(pieces)))
-        for word, own in split.items():
-            found[word] = b"".join([ids[p] if p in ids else self.known[p] for p in own])
-        kept = {w: i for w, i in (ids | found).items() if len(w) <= LONG_WORD}
-        self.known |= kept
-        self.held += sum(map(sys.getsizeof, kept)) + sum(map(sys.getsizeof, kept.values())) + ENTRY_BYTES * len(kept)
-        if len(kept) < len(ids | found):
-            return [b"".join([found[w] if w in found else self.known[w] for w in ws]) for ws in parts]
+        for word in new:
+            # A word of letters only is one piece; any other is split by the vocabulary's pattern.
+            if word.isalpha():
+                found[word] = self._piece_ids(word)
+                continue
+            own = []
+            for piece in self.piece_pattern.findall(word):
+                ids = self.known.get(piece) or found.get(piece)
+                if ids is None:
+                    ids = found[piece] = self._piece_ids(piece)
+                own.append(ids)
+            found[word] = b"".join(own)
+        long = {w: found.pop(w) for w in [w for w in found if len(w) > LONG_WORD]}
+        self.known.update(found)
+        self.held += self._size(found)
+        if long:
+            return [b"".join([long[w] if w in long else self.known[w] for w in ws]) for ws in parts]
         return [b"".join(map(self.known.__getitem__, ws)) for ws in parts]
 
+    def _size(self, words: dict[str | bytes, bytes]) -> int:
+        return sum(map(sys.getsizeof, words)) + sum(map(sys.getsizeof, words.values())) + ENTRY_BYTES * len(words)
+
     def _words(self, text: str) -> list[str] | list[bytes]:
         """Lower-case words (str) whose pieces the model can merge directly, or raw words (bytes) for the whole tokenizer."""
         if self.piece_pattern and LATIN_TEXT.fullmatch(text) and "<|" not in text:
@@ -82,14 +99,11 @@ class WordEncoder:
         # library sees any other white space inside a word and drops it itself.
         return text.encode().split()
 
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        ids, ends = [], [0]
-        for piece in pieces:
-            symbols = piece if piece.isascii() else self.as_symbols.pre_tokenize_str(piece)[0][0]
-            ids += [token.id for token in self.model.tokenize(symbols)]
-            ends.append(len(ids))
-        packed, width = np.array(ids, dtype=self.dtype).tobytes(), self.dtype.itemsize
-        return [packed[a * width : b * width] for a, b in zip(ends, ends[1:])]
+    def _piece_ids(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece if piece.isascii() else piece.translate(self.symbols))
+        if len(tokens) == 1:
+            return self.packed[tokens[0].id]
+        return b"".join([self.packed[token.id] for token in tokens])
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
         return [ids for at in range(0, len(words), 50) for ids in self._library_ids([w.decode() for w in words[at : at + 50]])]
