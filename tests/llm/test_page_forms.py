@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+from tidemark.llm import page_text
 from tidemark.llm.page_text import content, match, parse, texts
 
 ARTICLE = "<p>The river rose by two metres.</p><p>Nobody was hurt.</p>"
@@ -65,3 +66,29 @@ def test_match_is_the_largest():
         assert all(x.label == y.label == "#text" for x, y in pairs)
         assert [id(x) for x, _ in pairs] == [id(t) for t in texts(pages[0]) if any(t is x for x, _ in pairs)]
         assert found == largest_match(*pages)
+
+
+def mixed_page(chance, n):
+    """A page with many equal and half equal parts, so that many matches are equally good."""
+    parts = ["<p>{}</p>", "<p>{}</p>", "<ul><li>{}<li>x<li>{}</ul>", "<h2>{}</h2>", "<div><p>{}</p><hr><ul><li>{}</ul></div>"]
+    return parse("".join(chance.choice(parts).format(*chance.choices("abcdef", k=2)) for _ in range(n)))
+
+
+@pytest.mark.parametrize("n", [49, 51, 90])
+def test_match_is_the_largest_however_long_the_page(n):
+    chance = random.Random(n)
+    for _ in range(3):
+        a, b = mixed_page(chance, n), mixed_page(chance, n + 3)
+        found, pairs = match(a, b)
+        assert found == largest_match(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs)
+
+
+def test_rows_give_the_same_pairs_as_single_comparisons(monkeypatch):
+    chance = random.Random(5)
+    pages = [(mixed_page(chance, chance.randrange(1, 30)), mixed_page(chance, chance.randrange(1, 30))) for _ in range(60)]
+    found = []
+    for most in (0, 10**12):
+        monkeypatch.setattr(page_text, "MOST_COMPARED_SINGLY", most)
+        found.append([(size, [(id(x), id(y)) for x, y in pairs]) for size, pairs in (match(a, b) for a, b in pages)])
+    assert found[0] == found[1]

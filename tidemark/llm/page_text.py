@@ -25,12 +25,14 @@ tags are supplied.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +72,8 @@ MINOR = re.compile(
 )
 SHOWN, HIDDEN_BY_NAME, HIDDEN_BY_KIND = range(3)
 TEMPLATE_SHARE = 0.8
-#: So many pairs of children are compared with each other at most.
-MOST_COMPARED = 2_500
+#: The children of trees whose sizes have a larger product are matched a row at a time, with the same result.
+MOST_COMPARED_SINGLY = 10_000
 #: The samples of a host are the pages nearest to these quantiles of its page sizes.
 SAMPLE_SIZES = (0.4, 0.5, 0.6)
 DEEPEST = 200
@@ -214,70 +216,139 @@ def texts(node: Node) -> Iterator[Node]:
         waiting.extend(reversed(node.children))
 
 
-def anchors(a: list[Node], b: list[Node]) -> list[tuple[int, int]]:
-    """Places of equal trees in both lists, in order: at either end, and those that occur once in each."""
-    least = min(len(a), len(b))
-    head = next((i for i in range(least) if a[i].digest != b[i].digest), least)
-    tail = next((i for i in range(least - head) if a[-1 - i].digest != b[-1 - i].digest), least - head)
-    inner = [[(n.digest, i) for i, n in enumerate(nodes[head : len(nodes) - tail], head)] for nodes in (a, b)]
-    times = [Counter(digest for digest, _ in own) for own in inner]
-    place = {digest: j for digest, j in inner[1] if times[1][digest] == 1}
-    # The longest chain of them that is in order in both lists.
-    ends, chains = [], []
-    for i, j in ((i, place[digest]) for digest, i in inner[0] if times[0][digest] == 1 and digest in place):
-        at = bisect_left(ends, j)
-        chain = (i, j, chains[at - 1] if at else None)
-        ends[at:], chains[at:] = [j, *ends[at + 1 :]], [chain, *chains[at + 1 :]]
-    found, chain = [], chains[-1] if chains else None
-    while chain:
-        i, j, chain = chain
-        found.append((i, j))
-    ending = [(len(a) - i, len(b) - i) for i in range(tail, 0, -1)]
-    return [(i, i) for i in range(head)] + found[::-1] + ending
-
-
 def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most node pairs, with equal texts counted twice, and the text nodes among them.
-
-    In long lists of children, equal ones are paired first, and only what lies between them is compared.
-    """
+    """Simple tree matching: the most node pairs, with equal texts counted twice, and the text nodes among them."""
     if a.label != b.label:
         return 0, []
     if a.digest == b.digest:
         return a.size, list(zip(texts(a), texts(b)))
     if not a.children or not b.children:
         return 1, [(a, b)] if a.label == "#text" else []
-    size, pairs, i, j = 1, [], 0, 0
-    equal = anchors(a.children, b.children) if len(a.children) * len(b.children) > MOST_COMPARED else []
-    for x, y in [*equal, (len(a.children), len(b.children))]:
-        more, found = match_between(a.children[i:x], b.children[j:y])
-        size, pairs = size + more, pairs + found
-        if x < len(a.children) and y < len(b.children):
-            more, found = match(a.children[x], b.children[y])
-            size, pairs = size + more, pairs + found
-        i, j = x + 1, y + 1
-    return size, pairs
+    if len(a.children) == len(b.children) == 1:
+        size, pairs = match(a.children[0], b.children[0])
+    elif a.size * b.size <= MOST_COMPARED_SINGLY:
+        size, pairs = match_between(a.children, b.children)
+    else:
+        both = [match(x, y) for x, y in align(a.children, b.children)]
+        size, pairs = sum(size for size, _ in both), [pair for _, pairs in both for pair in pairs]
+    return 1 + size, pairs
 
 
 def match_between(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
-    """The best match of two lists of trees that keeps their order; trees of two long lists are simply paired in turn."""
-    if len(a) * len(b) > MOST_COMPARED:
-        both = [match(x, y) for x, y in zip(a, b)]
-        return sum(size for size, _ in both), [pair for _, pairs in both for pair in pairs]
-    best = [(0, None)] * (len(b) + 1)
+    """The best match of two lists of trees that keeps their order; among equally good ones, that with the latest pairs."""
+    # Equal trees at the end are always among these.
+    tail = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x.digest != y.digest), min(len(a), len(b)))
+    ending = [match(x, y) for x, y in zip(a[len(a) - tail :], b[len(b) - tail :])]
+    a, b = a[: len(a) - tail], b[: len(b) - tail]
+    # For each tree of ``b``: the size of the best match up to it, and the chain of pairs found, shared instead of copied.
+    sizes, chains = [0] * (len(b) + 1), [None] * (len(b) + 1)
     for x in a:
-        row = [(0, None)]
-        for j, y in enumerate(b):
-            size, pairs = match(x, y)
-            # A chain of found pairs, shared between cells, instead of copied lists.
-            together = (best[j][0] + size, (best[j][1], pairs)) if size else best[j]
-            row.append(max(together, best[j + 1], row[j], key=lambda cell: cell[0]))
-        best = row
-    found, chain = [], best[-1][1]
+        before, chain_before = 0, None
+        for j, y in enumerate(b, 1):
+            size, pairs = match(x, y) if x.label == y.label else (0, None)
+            together, above, left = before + size, sizes[j], sizes[j - 1]
+            chain, before = chains[j], above
+            if together >= above and together >= left:
+                sizes[j], chains[j] = together, (chain_before, pairs) if size else chain_before
+            elif left > above:
+                sizes[j], chains[j] = left, chains[j - 1]
+            chain_before = chain
+    found, chain = [pairs for _, pairs in reversed(ending)], chains[-1]
     while chain:
         chain, pairs = chain
         found.append(pairs)
-    return best[-1][0], [pair for pairs in reversed(found) for pair in pairs]
+    return sizes[-1] + sum(size for size, _ in ending), [pair for pairs in reversed(found) for pair in pairs]
+
+
+class Forest:
+    """A list of trees, held level by level, so that a tree is matched with all of them at once.
+
+    Trees are given by their kinds; ``known`` has the label and the kinds of the children of each.
+    Equal trees of a level are held once.
+    """
+
+    #: More than the size of any match; keeps the sums below one parent apart from those below the next.
+    APART = 1 << 32
+
+    def __init__(self, trees: list[int], known: dict[int, tuple[str, list[int]]]) -> None:
+        self.known = known
+        #: For each level: the place of each tree among the distinct ones; of these, the labels, the kinds and which have
+        #: children; the first and last of the children, and their parents' places times ``APART``.
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        while trees:
+            places = {kind: place for place, kind in enumerate(dict.fromkeys(trees))}
+            counts = np.array([len(known[kind][1]) for kind in places])
+            parents = np.flatnonzero(counts)
+            ends = np.cumsum(counts)[parents]
+            own = np.array([places[kind] for kind in trees]), np.array([hash(known[kind][0]) for kind in places]), np.array(list(places))
+            self.levels.append((*own, parents, ends - counts[parents], ends - 1, np.repeat(np.arange(len(places)), counts) * self.APART))
+            trees = [child for kind in places for child in known[kind][1]]
+        self.sizes = lru_cache(maxsize=32)(self._sizes)
+
+    def _sizes(self, tree: int, level: int = 0) -> np.ndarray:
+        """The size of the best match of a tree with each one of a level."""
+        places, labels, kinds, parents, firsts, lasts, base = self.levels[level]
+        label, children = self.known[tree]
+        same = (labels == hash(label)).astype(np.int32)
+        if label == "#text":
+            same += kinds == tree
+        elif children and same[parents].any():
+            best, before = base, np.empty_like(base)
+            for child in children:
+                before[1:] = best[:-1]
+                before[firsts] = base[firsts]
+                best = np.maximum.accumulate(np.maximum(best, before + self.sizes(child, level + 1)))
+            same[parents] *= (1 + best[lasts] - base[lasts]).astype(np.int32)
+        return same.take(places)
+
+
+def align(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
+    """The trees that the best match of two lists pairs with each other, found a row at a time.
+
+    Only every so many rows of sums are kept. Those between are worked out again on the way back,
+    so memory grows with the length of one list times the root of the other's.
+    """
+    shared = {t.text for x in a for t in texts(x)} & {t.text for y in b for t in texts(y)}
+    known: dict[int, tuple[str, list[int]]] = {}
+
+    def kind(node: Node, unshared: str) -> int:
+        """The same for trees of one list that match all trees of the other equally well."""
+        children = [kind(child, unshared) for child in node.children]
+        own = hash((node.label, node.text if not node.text or node.text in shared else unshared, *children))
+        known[own] = node.label, children
+        return own
+
+    # No text is white space alone, so these stand for texts that the other list lacks.
+    kinds = [kind(x, " ") for x in a]
+    forest = Forest([kind(y, "  ") for y in b], known)
+
+    def rows(best: np.ndarray, kinds: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tree of ``a``: its matches with the trees of ``b``, and the best sums up to each of these."""
+        for kind in kinds:
+            size = forest.sizes(kind)[: len(best) - 1]
+            row = best.copy()
+            np.add(best[:-1], size, out=row[1:])
+            np.maximum(row, best, out=row)
+            best = np.maximum.accumulate(row, out=row)
+            yield size, best
+
+    step = isqrt(len(a)) + 1
+    kept = [np.zeros(len(b) + 1, np.int32)]
+    kept += [best for i, (_, best) in enumerate(rows(kept[0], kinds), 1) if i % step == 0]
+    found, j = [], len(b)
+    for first in reversed(range(0, len(a), step)):
+        above = kept[first // step][: j + 1]
+        between = list(rows(above, kinds[first : first + step]))
+        for i in reversed(range(len(between))):
+            size, best = between[i]
+            up = between[i - 1][1] if i else above
+            while j and best[j] != up[j - 1] + size[j - 1] and best[j] != up[j]:
+                j -= 1
+            if j and best[j] == up[j - 1] + size[j - 1]:
+                j -= 1
+                if size[j]:
+                    found.append((a[first + i], b[j]))
+    return found[::-1]
 
 
 def content(page: Node, template: set[str]) -> str:
